@@ -77,6 +77,8 @@ def coefficient_table(spark: SparkSession, model) -> DataFrame:
     """(position, feature, coefficient) per slot, plus (-1, intercept)."""
     lr = model.stages[-1]
     names = features.car_feature_names(model)
+    if len(names) != lr.numFeatures:
+        raise ValueError(f"{len(names)} slot names for {lr.numFeatures} coefficients")
     rows = [(i, n, float(c)) for i, (n, c) in enumerate(zip(names, lr.coefficients.toArray()))]
     rows.append((-1, "intercept", float(lr.intercept)))
     return spark.createDataFrame(rows, "position int, feature string, coefficient double")
