@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # White space removed around values: blank, tab, carriage return, line feed,
 # vertical tab and form feed.
-_EDGE_SPACE = r"^[ \t\r\n\x0B\f]+|[ \t\r\n\x0B\f]+$"
+_EDGE_CHARS = " \t\r\n\x0b\f"
 
 
 def _col(c: str | Column) -> Column:
@@ -22,7 +22,7 @@ def _col(c: str | Column) -> Column:
 
 def strip_blanks(c: str | Column) -> Column:
     """Remove white space (blanks, tabs, CR, LF) at both ends."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(_EDGE_CHARS))
 
 
 def missing_as_null(
@@ -30,13 +30,16 @@ def missing_as_null(
     tokens: tuple[str, ...] = ("?",),
     empty: bool = True,
     nan_text: bool = False,
+    stripped: bool = False,
 ) -> Column:
     """Strip the cell and turn missing-value markers into NULL.
 
     ``tokens`` are whole-cell markers compared after stripping; ``empty``
     also treats an empty cell as missing; ``nan_text`` treats ``nan`` in any
-    case as missing."""
-    s = strip_blanks(c)
+    case as missing. Pass ``stripped=True`` for a column that was already
+    stripped (strip once in a projection, then derive from it, so the
+    regular expression runs once per cell)."""
+    s = _col(c) if stripped else strip_blanks(c)
     missing = s.isin(list(tokens)) if tokens else F.lit(False)
     if empty:
         missing = missing | (s == "")
@@ -45,8 +48,14 @@ def missing_as_null(
     return F.when(missing, F.lit(None).cast("string")).otherwise(s)
 
 
-def parse_number(c: str | Column) -> Column:
-    """Parse stripped decimal text as double; unparsable, infinite or NaN
-    text gives NULL. ``.28`` parses as 0.28."""
-    x = strip_blanks(c).try_cast("double")
+def parse_number(c: str | Column, stripped: bool = False) -> Column:
+    """Parse decimal text as double; unparsable, infinite or NaN text gives
+    NULL. ``.28`` parses as 0.28."""
+    x = (_col(c) if stripped else strip_blanks(c)).try_cast("double")
     return F.when(F.isnan(x) | (F.abs(x) == float("inf")), F.lit(None).cast("double")).otherwise(x)
+
+
+def strip_columns(df, key: str, columns: list[str]):
+    """Project ``key`` and the listed text columns stripped of surrounding
+    white space (one regular-expression pass per cell)."""
+    return df.select(F.col(key), *[strip_blanks(c).alias(c) for c in columns])

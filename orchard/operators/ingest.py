@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orchard.functions.cleaning import missing_as_null, parse_number, strip_blanks
+from orchard.functions.cleaning import missing_as_null, parse_number, strip_columns
 from orchard.functions.time import utc_instant
 
 INT32_MAX = 2147483647
@@ -145,35 +145,43 @@ CAR_MODEL_COLUMNS = [
 ]
 
 
-def _one_per_key(raw: DataFrame, key: str) -> DataFrame:
-    """Rows equal in ``key`` are copies, so one row per key is the distinct
-    set; deduplicating on the key alone shuffles only the key hash."""
-    return raw.dropDuplicates([key])
-
-
 def clean_car_listings(raw: DataFrame) -> DataFrame:
-    """Typed modelling columns for every distinct listing, with NULL for
-    missing values. Cells are stripped; ``?``, empty and ``NaN`` (any case)
-    are missing; categories are lower-cased; numbers parse as doubles."""
+    """Typed modelling columns, one row per distinct listing, with NULL for
+    missing values and a ``_complete`` flag. Cells are stripped; ``?``, empty and ``NaN`` (any case)
+    are missing; categories are lower-cased; numbers parse as doubles.
+
+    Only the modelling columns are read and typed; copies of a listing are
+    identical, so the distinct typed rows are one per listing (a hash
+    aggregate that drops repeats before the shuffle)."""
+    stripped = strip_columns(raw, "listing_id", CAR_CATEGORIES + CAR_NUMBERS)
     cols = [F.col("listing_id").cast("bigint").alias("listing_id")]
     for c in CAR_CATEGORIES:
-        cols.append(F.lower(missing_as_null(c, nan_text=True)).alias(c))
+        cols.append(F.lower(missing_as_null(c, nan_text=True, stripped=True)).alias(c))
     for c in CAR_NUMBERS:
-        cols.append(parse_number(missing_as_null(c, nan_text=True)).alias(c))
-    typed = raw.select(*cols)
-    return typed.select("listing_id", *CAR_MODEL_COLUMNS)
+        cols.append(parse_number(missing_as_null(c, nan_text=True, stripped=True), stripped=True).alias(c))
+    return _distinct_with_completeness(stripped.select(*cols), CAR_MODEL_COLUMNS)
+
+
+def _complete(columns: list[str]) -> Column:
+    return F.greatest(*[F.col(c).isNull().cast("int") for c in columns]) == 0
+
+
+def _distinct_with_completeness(typed: DataFrame, required: list[str]) -> DataFrame:
+    """Distinct typed rows plus ``_complete`` (all ``required`` present).
+
+    The flag is an aggregate output rather than a grouping key, so a filter
+    on it stays above the aggregate instead of being pushed down and
+    re-evaluating the cleaning expressions on every input row."""
+    return typed.groupBy(*typed.columns).agg(F.min(_complete(required)).alias("_complete"))
 
 
 def ingest_car_listings(raw: DataFrame) -> Ingested:
     """One typed row per complete listing; incomplete listings go to the
-    quarantine with their raw text unchanged."""
-    distinct = _one_per_key(raw, "listing_id")
-    typed = clean_car_listings(distinct).withColumn(
-        "_complete", F.greatest(*[F.col(c).isNull().cast("int") for c in CAR_MODEL_COLUMNS]) == 0
-    )
+    quarantine with their raw text unchanged (one row per listing)."""
+    typed = clean_car_listings(raw)
     clean = typed.where("_complete").drop("_complete")
     bad_ids = typed.where(~F.col("_complete")).select("listing_id")
-    quarantine = distinct.join(bad_ids, "listing_id", "left_semi")
+    quarantine = raw.join(bad_ids, "listing_id", "left_semi").distinct()
     return Ingested(clean, quarantine)
 
 
@@ -190,27 +198,28 @@ CENSUS_COLUMNS = [
 
 
 def clean_census_people(raw: DataFrame) -> DataFrame:
-    """Typed census columns (``fnlwgt`` dropped) with NULL for missing values.
-    Every value is stripped of white space; ``?`` is missing; the income
-    label loses one trailing period; category case is kept."""
+    """Typed census columns (``fnlwgt`` dropped), one row per distinct
+    person, with NULL for missing values and a ``_complete`` flag. Every value is stripped of white
+    space; ``?`` is missing; the income label loses one trailing period;
+    category case is kept."""
+    stripped = strip_columns(raw, "person_id", CENSUS_COLUMNS)
     cols = [F.col("person_id").cast("bigint").alias("person_id")]
     for c in CENSUS_COLUMNS:
+        value = missing_as_null(c, empty=False, stripped=True)
         if c in CENSUS_NUMBERS:
-            cols.append(parse_number(missing_as_null(c, empty=False)).alias(c))
+            cols.append(parse_number(value, stripped=True).alias(c))
         elif c == "income":
-            cols.append(F.regexp_replace(missing_as_null(c, empty=False), r"\.$", "").alias(c))
+            cols.append(F.regexp_replace(value, r"\.$", "").alias(c))
         else:
-            cols.append(missing_as_null(c, empty=False).alias(c))
-    return raw.select(*cols)
+            cols.append(value.alias(c))
+    return _distinct_with_completeness(stripped.select(*cols), CENSUS_COLUMNS)
 
 
 def ingest_census_people(raw: DataFrame) -> Ingested:
-    distinct = _one_per_key(raw, "person_id")
-    typed = clean_census_people(distinct).withColumn(
-        "_complete", F.greatest(*[F.col(c).isNull().cast("int") for c in CENSUS_COLUMNS]) == 0
-    )
+    typed = clean_census_people(raw)
     clean = typed.where("_complete").drop("_complete")
-    quarantine = distinct.join(typed.where(~F.col("_complete")).select("person_id"), "person_id", "left_semi")
+    bad_ids = typed.where(~F.col("_complete")).select("person_id")
+    quarantine = raw.join(bad_ids, "person_id", "left_semi").distinct()
     return Ingested(clean, quarantine)
 
 
@@ -218,26 +227,23 @@ PASSENGER_COLUMNS = ["survived", "pclass", "age", "fare", "sex", "embarked"]
 
 
 def clean_voyage_passengers(raw: DataFrame) -> DataFrame:
-    """The six clustering columns, typed, NULL where missing (NULL, empty
-    or ``?``). ``sex`` is lower-cased and ``embarked`` upper-cased; a fare of
-    0 is a value."""
+    """The six clustering columns, typed, one row per distinct passenger,
+    NULL where missing (NULL, empty or ``?``), with a ``_complete`` flag. ``sex`` is lower-cased and
+    ``embarked`` upper-cased; a fare of 0 is a value."""
+    stripped = strip_columns(raw, "passenger_id", PASSENGER_COLUMNS)
     cols = [F.col("passenger_id").cast("bigint").alias("passenger_id")]
     for c in ["survived", "pclass", "age", "fare"]:
-        cols.append(parse_number(missing_as_null(c)).alias(c))
-    cols.append(F.lower(missing_as_null("sex")).alias("sex"))
-    cols.append(F.upper(missing_as_null("embarked")).alias("embarked"))
-    return raw.select(*cols)
+        cols.append(parse_number(missing_as_null(c, stripped=True), stripped=True).alias(c))
+    cols.append(F.lower(missing_as_null("sex", stripped=True)).alias("sex"))
+    cols.append(F.upper(missing_as_null("embarked", stripped=True)).alias("embarked"))
+    return _distinct_with_completeness(stripped.select(*cols), PASSENGER_COLUMNS)
 
 
 def ingest_voyage_passengers(raw: DataFrame) -> Ingested:
-    distinct = _one_per_key(raw, "passenger_id")
-    typed = clean_voyage_passengers(distinct).withColumn(
-        "_complete", F.greatest(*[F.col(c).isNull().cast("int") for c in PASSENGER_COLUMNS]) == 0
-    )
+    typed = clean_voyage_passengers(raw)
     clean = typed.where("_complete").drop("_complete")
-    quarantine = distinct.join(
-        typed.where(~F.col("_complete")).select("passenger_id"), "passenger_id", "left_semi"
-    )
+    bad_ids = typed.where(~F.col("_complete")).select("passenger_id")
+    quarantine = raw.join(bad_ids, "passenger_id", "left_semi").distinct()
     return Ingested(clean, quarantine)
 
 

@@ -43,12 +43,11 @@ def parse_labeled_csv_lines(
     text = F.regexp_replace(F.col(text_col), r"[ \t\r\n]+$", "")
     fields = F.split(text, ",", -1)
     label = F.element_at(fields, 1).try_cast("int")
-    feats = F.transform(F.slice(fields, 2, n_features), _decimal)
-    ok = (
-        (F.size(fields) == n_features + 1)
-        & label.isin(list(labels))
-        & F.forall(feats, lambda x: x.isNotNull())
-    )
+    values = [_decimal(F.element_at(fields, i + 2)) for i in range(n_features)]
+    feats = F.array(*values)
+    ok = (F.size(fields) == n_features + 1) & label.isin(list(labels))
+    for v in values:
+        ok = ok & v.isNotNull()
     tagged = lines.select(
         F.col(id_col),
         F.col(text_col),
@@ -73,46 +72,36 @@ def parse_sparse_lines(
     Indices are 1-based; an omitted index means 0. Lines that are empty
     after stripping produce no row."""
     text = strip_blanks(F.col(text_col))
-    tokens = F.split(text, r"[ \t]+", -1)
-    rest = F.filter(F.transform(tokens, lambda t, i: F.when(i > 0, t)), lambda t: t.isNotNull())
-    pairs = F.transform(
-        rest,
-        lambda t: F.struct(
-            F.substring_index(t, ":", 1).try_cast("int").alias("i"),
-            _decimal(F.substring_index(t, ":", -1)).alias("v"),
-        ),
-    )
-    dense = F.transform(
-        F.sequence(F.lit(1), F.lit(n_features)),
-        lambda i: F.aggregate(
-            F.filter(pairs, lambda p: p["i"] == i), F.lit(0.0), lambda acc, p: p["v"]
-        ),
-    )
-    return (
-        lines.where(strip_blanks(F.col(text_col)) != "")
-        .select(
-            F.col(id_col),
-            F.element_at(tokens, 1).try_cast("double").alias("label"),
-            dense.alias("features"),
-        )
+    # One regular expression per index finds the first ``i:value`` token;
+    # no per-row lambdas, so the parse stays in generated code.
+    dense = F.array(
+        *[
+            F.coalesce(
+                _decimal(F.nullif(F.regexp_extract(text, rf"(?:^|[ \t]){i}:(\S*)", 1), F.lit(""))),
+                F.when(~text.rlike(rf"(?:^|[ \t]){i}:"), F.lit(0.0)),
+            )
+            for i in range(1, n_features + 1)
+        ]
     )
+    label = F.regexp_extract(text, r"^(\S+)", 1).try_cast("double")
+    return lines.where(text != "").select(F.col(id_col), label.alias("label"), dense.alias("features"))
 
 
 def to_sparse_lines(rows: DataFrame, id_col: str = "line_id", label_col: str = "label",
-                    features_col: str = "features") -> DataFrame:
+                    features_col: str = "features", n_features: int = N_READINGS) -> DataFrame:
     """The inverse of :func:`parse_sparse_lines`: ``label i:v ...`` with the
     non-zero features only, 1-based ascending indices, single blanks, and
     values written with enough digits to read back exactly."""
-    tokens = F.filter(
-        F.transform(
-            F.col(features_col),
-            lambda v, i: F.when(v != 0, F.concat((i + 1).cast("string"), F.lit(":"), v.cast("string"))),
-        ),
-        lambda t: t.isNotNull(),
-    )
+    tokens = [
+        F.when(
+            F.element_at(F.col(features_col), i + 1) != 0,
+            F.concat(F.lit(f"{i + 1}:"), F.element_at(F.col(features_col), i + 1).cast("string")),
+        )
+        for i in range(n_features)
+    ]
     return rows.select(
         F.col(id_col),
-        F.concat_ws(" ", F.col(label_col).cast("string"), tokens).alias("line"),
+        F.concat_ws(" ", F.col(label_col).cast("string"), *tokens).alias("line"),
     )
 
 

@@ -406,7 +406,7 @@ WITH t AS (
     FROM cultivar_svm WHERE {_strip('line')} <> ''
 )
 SELECT line_id, TRY_CAST(tokens[1] AS DOUBLE) AS label,
-       list_transform(generate_series(1, 13), lambda i: coalesce(list_last(list_transform(
+       list_transform(generate_series(1, 13), lambda i: coalesce(list_first(list_transform(
            list_filter(tokens[2:], lambda tok: TRY_CAST(split_part(tok, ':', 1) AS INTEGER) = i),
            lambda tok: TRY_CAST(split_part(tok, ':', 2) AS DOUBLE))), 0.0)) AS features
 FROM t
