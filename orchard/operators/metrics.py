@@ -154,7 +154,7 @@ def silhouette_squared_euclidean(
     ]
     b = F.least(*others) if len(others) > 1 else others[0]
     scored = centred.withColumn("_norm", norm).select(
-        own_n.alias("_n"), (own_sum / (own_n - 1)).alias("_a"), b.alias("_b")
+        own_n.alias("_n"), F.try_divide(own_sum, own_n - 1).alias("_a"), b.alias("_b")
     )
     a = F.greatest(F.col("_a"), F.lit(0.0))
     bb = F.greatest(F.col("_b"), F.lit(0.0))
