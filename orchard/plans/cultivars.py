@@ -6,7 +6,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml.feature import StringIndexer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,7 +65,9 @@ def predict_labels(tree, labels: list[int], rows: DataFrame) -> DataFrame:
     """Append the predicted original label as ``prediction``."""
     mapping = F.create_map(*[x for i, v in enumerate(labels) for x in (F.lit(float(i)), F.lit(v))])
     scored = tree.transform(rows.withColumn("features", array_to_vector("features")))
-    return scored.withColumn("prediction", mapping[F.col("prediction")].cast("int"))
+    return scored.withColumn("prediction", mapping[F.col("prediction")].cast("int")).withColumn(
+        "features", vector_to_array("features")
+    )
 
 
 def cultivar_tree_rules(spark: SparkSession, table_dir: str) -> DataFrame:
