@@ -52,7 +52,8 @@ def parse_number(c: str | Column, stripped: bool = False) -> Column:
     """Parse decimal text as double; unparsable, infinite or NaN text gives
     NULL. ``.28`` parses as 0.28."""
     x = (_col(c) if stripped else strip_blanks(c)).try_cast("double")
-    return F.when(F.isnan(x) | (F.abs(x) == float("inf")), F.lit(None).cast("double")).otherwise(x)
+    # x * 0 is 0 exactly for finite x (NaN for NaN and infinities).
+    return F.when(x * 0.0 == 0.0, x)
 
 
 def strip_columns(df, key: str, columns: list[str]):

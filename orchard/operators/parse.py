@@ -24,7 +24,8 @@ def _decimal(c: Column) -> Column:
     """Strict decimal parse of one field: NULL unless the text is a finite
     number (``.28`` is allowed)."""
     x = c.try_cast("double")
-    return F.when(F.isnan(x) | (F.abs(x) == float("inf")), F.lit(None).cast("double")).otherwise(x)
+    # x * 0 is 0 exactly for finite x (NaN for NaN and infinities).
+    return F.when(x * 0.0 == 0.0, x)
 
 
 def parse_labeled_csv_lines(
@@ -40,20 +41,29 @@ def parse_labeled_csv_lines(
     formed when it has exactly n+1 comma-separated fields, the first an
     integer among ``labels`` and the rest decimal numbers. Other lines,
     empty ones included, go to the quarantine with their id and text."""
-    text = F.regexp_replace(F.col(text_col), r"[ \t\r\n]+$", "")
-    fields = F.split(text, ",", -1)
-    label = F.element_at(fields, 1).try_cast("int")
-    values = [_decimal(F.element_at(fields, i + 2)) for i in range(n_features)]
-    feats = F.array(*values)
-    ok = (F.size(fields) == n_features + 1) & label.isin(list(labels))
-    for v in values:
-        ok = ok & v.isNotNull()
-    tagged = lines.select(
+    # The split array comes out of a one-element generator: a filter on the
+    # parsed fields can then not be pushed below it and re-split the line
+    # for every field it tests.
+    fields = F.split(F.regexp_replace(F.col(text_col), r"[ \t\r\n]+$", ""), ",", -1)
+    split_rows = lines.select(F.col(id_col), F.col(text_col), F.explode(F.array(fields)).alias("_f"))
+    cast_rows = split_rows.select(
+        F.col(id_col),
+        F.col(text_col),
+        F.size("_f").alias("_n"),
+        F.element_at("_f", 1).try_cast("int").alias("label"),
+        *[F.element_at("_f", i + 2).try_cast("double").alias(f"_v{i}") for i in range(n_features)],
+    )
+    # x * 0 is 0 exactly for finite x (NaN for NaN and infinities, NULL for NULL).
+    finite = [F.col(f"_v{i}") * 0.0 == 0.0 for i in range(n_features)]
+    ok = (F.col("_n") == n_features + 1) & F.col("label").isin(list(labels))
+    for f in finite:
+        ok = ok & f
+    tagged = cast_rows.select(
         F.col(id_col),
         F.col(text_col),
         F.coalesce(ok, F.lit(False)).alias("_ok"),
-        label.alias("label"),
-        feats.alias("features"),
+        "label",
+        F.array(*[F.col(f"_v{i}") for i in range(n_features)]).alias("features"),
     )
     rows = tagged.where("_ok").select(F.col(id_col), "label", "features")
     bad = tagged.where(~F.col("_ok")).select(F.col(id_col), F.col(text_col))
@@ -71,20 +81,21 @@ def parse_sparse_lines(
 
     Indices are 1-based; an omitted index means 0. Lines that are empty
     after stripping produce no row."""
-    text = strip_blanks(F.col(text_col))
+    stripped = lines.select(F.col(id_col), strip_blanks(F.col(text_col)).alias("_t")).where(F.col("_t") != "")
     # One regular expression per index finds the first ``i:value`` token;
-    # no per-row lambdas, so the parse stays in generated code.
+    # each runs once per line in its own projection.
+    found = stripped.select(
+        F.col(id_col),
+        F.regexp_extract("_t", r"^(\S+)", 1).try_cast("double").alias("label"),
+        *[F.regexp_extract("_t", rf"(?:^|[ \t]){i}:(\S*)", 1).alias(f"_r{i}") for i in range(1, n_features + 1)],
+    )
     dense = F.array(
         *[
-            F.coalesce(
-                _decimal(F.nullif(F.regexp_extract(text, rf"(?:^|[ \t]){i}:(\S*)", 1), F.lit(""))),
-                F.when(~text.rlike(rf"(?:^|[ \t]){i}:"), F.lit(0.0)),
-            )
+            F.when(F.col(f"_r{i}") == "", F.lit(0.0)).otherwise(_decimal(F.col(f"_r{i}")))
             for i in range(1, n_features + 1)
         ]
     )
-    label = F.regexp_extract(text, r"^(\S+)", 1).try_cast("double")
-    return lines.where(text != "").select(F.col(id_col), label.alias("label"), dense.alias("features"))
+    return found.select(F.col(id_col), "label", dense.alias("features"))
 
 
 def to_sparse_lines(rows: DataFrame, id_col: str = "line_id", label_col: str = "label",
