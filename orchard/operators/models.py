@@ -19,6 +19,16 @@ from pyspark.sql import functions as F
 from orchard.runtime import new_run_dir
 
 
+def spread_for_fitting(df: DataFrame) -> DataFrame:
+    """Spread the training rows over at least as many partitions as the
+    cluster has cores before an iterative fit reads them many times; a
+    single large file or row group otherwise trains in one task."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def decision_tree(max_depth: int, max_bins: int = 32, seed: int = 42, label: str = "label_index",
                   features: str = "features") -> DecisionTreeClassifier:
     """Gini classification tree over continuous features."""

@@ -69,7 +69,7 @@ def _train_test(spark: SparkSession, table_dir: str):
 
 def _fit_price_model(spark, table_dir):
     train, test = _train_test(spark, table_dir)
-    train = train.persist()
+    train = models.spread_for_fitting(train).persist()
     return price_pipeline().fit(train), train, test
 
 
@@ -127,7 +127,7 @@ def tune_car_price(spark: SparkSession, table_dir: str, parallelism: int = 8) ->
     iterations, so the first minimum is the winner under the tie rule. The
     best setting, refitted on all training rows, is stored."""
     train, _ = _train_test(spark, table_dir)
-    train = split.assign_folds(train, ["listing_id"], 3, FOLD_SEED).persist()
+    train = models.spread_for_fitting(split.assign_folds(train, ["listing_id"], 3, FOLD_SEED)).persist()
     pipe = price_pipeline()
     lr = pipe.getStages()[-1]
     grid = (

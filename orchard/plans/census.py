@@ -79,7 +79,10 @@ def _scored(model, df: DataFrame) -> DataFrame:
 
 def fit_income_forest(spark: SparkSession, table_dir: str):
     train, test = split.keyed_split(_labelled(clean_census(spark, table_dir)), ["person_id"], SEED, 0.2)
-    return forest_pipeline().fit(train), test
+    train = models.spread_for_fitting(train).persist()
+    model = forest_pipeline().fit(train)
+    train.unpersist()
+    return model, test
 
 
 def classify_income_forest(spark: SparkSession, table_dir: str) -> DataFrame:

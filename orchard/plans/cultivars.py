@@ -55,8 +55,9 @@ def fit_tree(train: DataFrame, max_depth: int):
     Returns the tree, the label indexer and the original labels by index."""
     indexer = _label_indexer().fit(train.withColumn("label", F.col("label").cast("string")))
     prepared = indexer.transform(train.withColumn("label", F.col("label").cast("string")))
-    prepared = prepared.withColumn("features", array_to_vector("features"))
+    prepared = models.spread_for_fitting(prepared.withColumn("features", array_to_vector("features"))).persist()
     tree = models.decision_tree(max_depth, 32, SEED).fit(prepared)
+    prepared.unpersist()
     labels = [int(float(v)) for v in indexer.labels]
     return tree, labels
 

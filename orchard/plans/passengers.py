@@ -60,9 +60,10 @@ def segment_features(people: DataFrame) -> DataFrame:
 
 def cluster_passengers(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every cleaned passenger with its k-means cluster (k 8, seed 3)."""
-    prepared = segment_features(clean_passengers(spark, table_dir)).persist()
+    prepared = models.spread_for_fitting(segment_features(clean_passengers(spark, table_dir)))
     model = models.kmeans(KMEANS_K, KMEANS_SEED).fit(prepared)
-    return model.transform(prepared).withColumn("cluster", F.col("cluster").cast("int"))
+    assigned = model.transform(prepared).withColumn("cluster", F.col("cluster").cast("int"))
+    return assigned
 
 
 def kmeans_passengers(spark: SparkSession, table_dir: str) -> DataFrame:

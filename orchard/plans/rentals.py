@@ -101,7 +101,7 @@ def compare_rental_pca_regression(spark: SparkSession, table_dir: str) -> DataFr
     actual-vs-predicted rows."""
     rows = complete_rentals(spark, table_dir)
     train, test = split.keyed_split(rows, ["station_id", "dteday"], SEED, 0.2)
-    train = train.persist()
+    train = models.spread_for_fitting(train).persist()
     run = new_run_dir(spark, "compare_rental_pca_regression")
     directions, ratios = models.pca_directions(train, FEATURES, N_COMPONENTS)
     spark.createDataFrame([(i + 1, float(r)) for i, r in enumerate(ratios)], "component int, ratio double").write.mode(
