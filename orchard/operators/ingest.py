@@ -109,11 +109,10 @@ def film_ratings_counts(ratings: DataFrame, films: DataFrame) -> DataFrame:
     ).withColumn("n_superseded", F.col("n_valid") - F.col("n_kept"))
 
 
-def ingest_artist_plays(plays: DataFrame, artists: DataFrame) -> Ingested:
-    """Validated play counts, one row per (user_id, artist_id) holding the
-    largest weight seen (a correction only ever raises a count; exact
-    repeats count once). A weight of 0 is kept."""
-    flagged = _flag_known(plays.select("user_id", "artist_id", "weight"), "artist_id", artists, "artist_id")
+def validate_artist_plays(plays: DataFrame, artists: DataFrame) -> DataFrame:
+    """Tag every play row with ``reason`` (NULL when valid): ids within
+    1..2^31-1, artist in the catalogue, weight at least 0."""
+    flagged = _flag_known(plays, "artist_id", artists, "artist_id")
     reason = _first_failure(
         [
             (_in_id_range("user_id"), "user_id out of range"),
@@ -122,7 +121,14 @@ def ingest_artist_plays(plays: DataFrame, artists: DataFrame) -> Ingested:
             (F.col("weight") >= 0, "negative weight"),
         ]
     )
-    tagged = flagged.withColumn("reason", reason).drop("_known")
+    return flagged.withColumn("reason", reason).drop("_known")
+
+
+def ingest_artist_plays(plays: DataFrame, artists: DataFrame) -> Ingested:
+    """Validated play counts, one row per (user_id, artist_id) holding the
+    largest weight seen (a correction only ever raises a count; exact
+    repeats count once). A weight of 0 is kept."""
+    tagged = validate_artist_plays(plays.select("user_id", "artist_id", "weight"), artists)
     clean = (
         tagged.where(F.col("reason").isNull())
         .groupBy("user_id", "artist_id")

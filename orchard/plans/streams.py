@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from orchard.functions.cleaning import strip_blanks
 from orchard.functions.time import utc_instant
-from orchard.operators import upsert
 from orchard.plans import films as film_jobs
 from orchard.runtime import new_run_dir
 from orchard.sources import read_table
@@ -19,21 +18,20 @@ from orchard.streaming import feeds
 def stream_ingest_film_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_ingest_film_ratings")
     feed = feeds.read_feed(spark, table_path(table_dir, "film_ratings"))
-    q = feeds.ingest_ratings_stream(
-        feed, read_table(spark, table_dir, "films"), f"{run}/ratings", f"{run}/quarantine", f"{run}/checkpoint"
+    feeds.await_all(
+        feeds.ingest_ratings_stream(
+            feed, read_table(spark, table_dir, "films"), f"{run}/ratings", f"{run}/quarantine", f"{run}/checkpoint"
+        )
     )
-    q.awaitTermination()
-    table = upsert.read_version(spark, f"{run}/ratings")
-    return table.select("user_id", "film_id", "rating", "rated_at")
+    return feeds.latest_ratings(spark, f"{run}/ratings")
 
 
 def stream_artist_play_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_artist_play_totals")
     artists = read_table(spark, table_dir, "artists")
     feed = feeds.read_feed(spark, table_path(table_dir, "artist_plays"))
-    q = feeds.ingest_plays_stream(feed, artists, f"{run}/plays", f"{run}/quarantine", f"{run}/checkpoint")
-    q.awaitTermination()
-    pairs = upsert.read_version(spark, f"{run}/plays")
+    feeds.await_all(feeds.ingest_plays_stream(feed, artists, f"{run}/plays", f"{run}/quarantine", f"{run}/checkpoint"))
+    pairs = feeds.latest_plays(spark, f"{run}/plays")
     per_artist = pairs.groupBy("artist_id").agg(
         F.count(F.lit(1)).alias("n_listeners"), F.sum("weight").cast("bigint").alias("total_weight")
     )

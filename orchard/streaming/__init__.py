@@ -3,4 +3,5 @@
 Every job keeps its progress in a checkpoint folder, so it can be stopped
 and restarted without losing or double counting rows: sinks are written
 per micro-batch id with ``overwrite`` (a replayed batch rewrites its own
-output), and running aggregates live in Spark's state store."""
+output), running aggregates and latest-per-key tables live in Spark's state
+store, and each micro-batch appends only the keys it changed."""

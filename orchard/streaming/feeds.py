@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orchard.functions.time import utc_instant
-from orchard.operators import ingest, upsert
+from orchard.operators import ingest
 
 RATING_COLUMNS = ["user_id", "film_id", "rating", "rated_at"]
 
@@ -34,45 +34,79 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+def await_all(queries: list[StreamingQuery]) -> None:
+    for q in queries:
+        q.awaitTermination()
+
+
 def ingest_ratings_stream(
     feed: DataFrame, films: DataFrame, table_root: str, quarantine_path: str, checkpoint: str,
     available_now: bool = True,
-) -> StreamingQuery:
-    """Validate each micro-batch against the film catalogue, write invalid
-    rows to the quarantine sink and merge valid rows into the stored
-    latest-per-pair table (version = batch id + 1). Late rows older than the
-    stored rating change nothing."""
-    merge = upsert.latest_per_key(["user_id", "film_id"], ["rated_at", "rating"], RATING_COLUMNS)
+) -> list[StreamingQuery]:
+    """Two queries over the ratings feed.
+
+    Invalid rows (checked against the film catalogue, a stream-static join)
+    go to a Parquet quarantine sink. Valid rows feed a running
+    ``max(rated_at, rating)`` per (user_id, film_id) held in the state
+    store; each micro-batch appends only the pairs whose stored rating
+    changed, so a batch costs its own size, not the table's. A late row
+    older than the stored one changes nothing and emits nothing. The stored
+    table is read with :func:`latest_ratings`."""
+    tagged = ingest.validate_film_ratings(feed.select(*RATING_COLUMNS), films)
+    bad = (
+        tagged.where(F.col("reason").isNotNull())
+        .writeStream.format("parquet")
+        .option("path", quarantine_path)
+        .option("checkpointLocation", f"{checkpoint}/quarantine")
+        .outputMode("append")
+    )
+    best = F.max(F.struct(F.col("rated_at"), F.col("rating"))).alias("_best")
+    updates = (
+        tagged.where(F.col("reason").isNull())
+        .groupBy("user_id", "film_id")
+        .agg(best)
+        .select("user_id", "film_id", F.col("_best.rating").alias("rating"), F.col("_best.rated_at").alias("rated_at"))
+    )
+    return [_run(bad, available_now), _changelog_sink(updates, table_root, f"{checkpoint}/table", available_now)]
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = ingest.validate_film_ratings(batch, films)
-        tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-            f"{quarantine_path}/batch={batch_id}"
-        )
-        valid = ingest.latest_rating_per_pair(tagged.where(F.col("reason").isNull()).drop("reason"))
-        upsert.merge_into(table_root, valid, batch_id, merge)
-
-    writer = feed.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+
+def latest_ratings(spark: SparkSession, table_root: str) -> DataFrame:
+    """The stored latest-per-pair ratings: per pair, the greatest
+    (rated_at, rating) among the appended changes."""
+    log = spark.read.parquet(table_root)
+    best = F.max(F.struct(F.col("rated_at"), F.col("rating"))).alias("_best")
+    return log.groupBy("user_id", "film_id").agg(best).select(
+        F.col("user_id").try_cast("int").alias("user_id"),
+        F.col("film_id").try_cast("int").alias("film_id"),
+        F.col("_best.rating").alias("rating"),
+        utc_instant(F.col("_best.rated_at")).alias("rated_at"),
+    )
 
 
 def ingest_plays_stream(
     feed: DataFrame, artists: DataFrame, table_root: str, quarantine_path: str, checkpoint: str,
     available_now: bool = True,
-) -> StreamingQuery:
-    """Merge valid play counts into a stored table keeping the largest
-    weight per (user_id, artist_id); orphans go to the quarantine."""
-
-    def merge(df: DataFrame) -> DataFrame:
-        return df.groupBy("user_id", "artist_id").agg(F.max("weight").alias("weight"))
+) -> list[StreamingQuery]:
+    """Orphans and invalid counts go to a Parquet quarantine sink; valid
+    counts feed a running maximum weight per (user_id, artist_id) in the
+    state store, and each micro-batch appends only the pairs whose weight
+    rose. Read the stored table with :func:`latest_plays`."""
+    flagged = ingest.validate_artist_plays(feed.select("user_id", "artist_id", "weight"), artists)
+    bad = (
+        flagged.where(F.col("reason").isNotNull())
+        .writeStream.format("parquet")
+        .option("path", quarantine_path)
+        .option("checkpointLocation", f"{checkpoint}/quarantine")
+        .outputMode("append")
+    )
+    updates = flagged.where(F.col("reason").isNull()).groupBy("user_id", "artist_id").agg(
+        F.max("weight").alias("weight")
+    )
+    return [_run(bad, available_now), _changelog_sink(updates, table_root, f"{checkpoint}/table", available_now)]
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        result = ingest.ingest_artist_plays(batch, artists)
-        result.quarantine.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-        upsert.merge_into(table_root, result.clean, batch_id, merge)
 
-    writer = feed.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+def latest_plays(spark: SparkSession, table_root: str) -> DataFrame:
+    return spark.read.parquet(table_root).groupBy("user_id", "artist_id").agg(F.max("weight").alias("weight"))
 
 
 def _valid_events(feed: DataFrame) -> DataFrame:

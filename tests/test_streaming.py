@@ -7,7 +7,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from orchard.operators import upsert
 from orchard.plans import films
 from orchard.runtime import new_run_dir
 from orchard.sources import read_table
@@ -33,11 +32,16 @@ def feed_folder(spark, sf_odd):
 def _run_twice(spark, run, first, second, start):
     src = f"{run}/source"
     _deliver(first, src, 1, 3)
-    start(feeds.read_feed(spark, src, max_files_per_trigger=2)).awaitTermination()
+    _await(start(feeds.read_feed(spark, src, max_files_per_trigger=2)))
     _deliver(second, src, 2, 4)
-    start(feeds.read_feed(spark, src, max_files_per_trigger=2)).awaitTermination()
+    _await(start(feeds.read_feed(spark, src, max_files_per_trigger=2)))
     # A third start with nothing new must change nothing.
-    start(feeds.read_feed(spark, src, max_files_per_trigger=2)).awaitTermination()
+    _await(start(feeds.read_feed(spark, src, max_files_per_trigger=2)))
+
+
+def _await(started):
+    for q in started if isinstance(started, list) else [started]:
+        q.awaitTermination()
 
 
 def test_stream_ingest_restarts_without_loss_or_duplicates(spark, sf_odd, feed_folder):
@@ -48,7 +52,7 @@ def test_stream_ingest_restarts_without_loss_or_duplicates(spark, sf_odd, feed_f
         return feeds.ingest_ratings_stream(feed, catalog, f"{run}/table", f"{run}/quarantine", f"{run}/ckpt")
 
     _run_twice(spark, run, first, second, start)
-    got = upsert.read_version(spark, f"{run}/table").select("user_id", "film_id", "rating", "rated_at")
+    got = feeds.latest_ratings(spark, f"{run}/table")
     expected = films.clean_ratings(spark, sf_odd)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     bad = spark.read.parquet(f"{run}/quarantine")
