@@ -37,15 +37,22 @@ def titles(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def ingest_film_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Validate the feed, store the quarantine and the row counts, and
-    store and return the typed latest-per-pair table."""
+    """Validate the feed, store the quarantine, the typed latest-per-pair
+    table and the row counts, and return the stored table.
+
+    The feed is read twice (quarantine, then table); the counts come from
+    the stored outputs and the Parquet row count of the feed."""
     run = new_run_dir(spark, "ingest_film_ratings")
-    result = ingest.ingest_film_ratings(raw_ratings(spark, table_dir), films(spark, table_dir))
-    result.quarantine.write.mode("overwrite").parquet(f"{run}/quarantine")
-    ingest.film_ratings_counts(raw_ratings(spark, table_dir), films(spark, table_dir)).write.mode(
-        "overwrite"
-    ).parquet(f"{run}/counts")
-    return store_table(result.clean, f"{run}/ratings")
+    raw = raw_ratings(spark, table_dir)
+    result = ingest.ingest_film_ratings(raw, films(spark, table_dir))
+    quarantine = store_table(result.quarantine, f"{run}/quarantine")
+    clean = store_table(result.clean, f"{run}/ratings")
+    n_input, n_invalid, n_kept = raw.count(), quarantine.count(), clean.count()
+    spark.createDataFrame(
+        [(n_input, n_input - n_invalid, n_invalid, n_input - n_invalid - n_kept, n_kept)],
+        "n_input long, n_valid long, n_invalid long, n_superseded long, n_kept long",
+    ).write.mode("overwrite").parquet(f"{run}/counts")
+    return clean
 
 
 def film_rating_stats(spark: SparkSession, table_dir: str) -> DataFrame:
