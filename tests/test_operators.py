@@ -235,3 +235,19 @@ def test_versioned_merge_is_idempotent(spark):
     assert sorted(once) == sorted(twice)
     assert sorted((r.k, r.t, r.v) for r in once) == [(1, 3, 9.0), (2, 5, 2.0), (3, 1, 1.0)]
     assert upsert.committed_versions(spark, root) == [1, 2]
+
+
+def test_approx_describe_within_rank_error(spark, sf_mid):
+    approx_rows = {r.column_name: r for r in rentals.approx_describe_rental_days(spark, sf_mid).collect()}
+    exact_rows = {r.column_name: r for r in rentals.describe_rental_days(spark, sf_mid).collect()}
+    raw = read_table(spark, sf_mid, "rental_days").toPandas()
+    for name, got in approx_rows.items():
+        vals = np.sort(raw[name].dropna().to_numpy(dtype=float))
+        n = len(vals)
+        assert got.n == exact_rows[name].n == n
+        assert got.mean == pytest.approx(exact_rows[name].mean)
+        assert got.min == exact_rows[name].min and got.max == exact_rows[name].max
+        for p, q in [(0.25, got.q1), (0.5, got.median), (0.75, got.q3)]:
+            ranks = np.nonzero(vals == q)[0]
+            assert len(ranks) > 0
+            assert min(abs(ranks - p * (n - 1))) <= 0.001 * n + 1
