@@ -2,7 +2,7 @@
 
 Word n-grams of several lengths are found by rolling hashes over the word
 sequence in numpy; a document fails when too many of its characters lie inside
-n-grams or lines that occur more than once in it."""
+n-grams or lines that repeat an earlier one."""
 
 from __future__ import annotations
 
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from orchard.sources import read_table
 
-#: Largest share of characters inside repeated n-grams, by n-gram length in words.
-NGRAM_LIMITS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
-#: Largest share of characters inside lines that repeat an earlier line.
-LINE_LIMIT = 0.20
+#: N-gram lengths, in words, whose repeats are measured.
+NGRAM_LENGTHS = (5, 6, 7, 8, 9, 10)
+#: Largest share of characters inside n-grams, or inside lines, that repeat an
+#: earlier one of the same text. One heading or motto said twice stays below it.
+REPEAT_LIMIT = 0.20
 #: Fewest words, and largest percentage of words inside repeated 3-word windows.
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -42,27 +43,31 @@ _DDL = (
 )
 
 
-def repeated_words(hashes: np.ndarray, lengths: tuple[int, ...]) -> dict[int, np.ndarray]:
-    """For each n-gram length, which words lie in an n-gram found twice or more.
+def repeated_starts(hashes: np.ndarray, lengths: tuple[int, ...]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each n-gram length, the starts of all n-grams that occur at least
+    twice, and of those among them that repeat an earlier one.
 
     The hash of an n-gram extends that of the (n-1)-gram at the same start by
     one word, so all lengths up to the longest cost one pass each."""
-    covered = {}
-    grams = hashes.copy()
+    found = {}
+    grams = hashes
     for n in range(1, max(lengths) + 1):
         if n > 1:
-            grams = grams[:-1] * _BASE + hashes[n - 1 :] if len(grams) else grams
-        if n not in lengths:
-            continue
-        mask = np.zeros(len(hashes), bool)
-        ordered = np.sort(grams)
-        twice = ordered[1:][ordered[1:] == ordered[:-1]]
-        if len(twice):
-            starts = np.flatnonzero(np.isin(grams, twice))
-            for k in range(n):
-                mask[starts + k] = True
-        covered[n] = mask
-    return covered
+            grams = grams[:-1] * _BASE + hashes[n - 1 :]
+        if n in lengths:
+            ordered = np.sort(grams)
+            starts = np.flatnonzero(np.isin(grams, ordered[1:][ordered[1:] == ordered[:-1]]))
+            first = np.unique(grams[starts], return_index=True)[1]
+            found[n] = starts, np.delete(starts, first)
+    return found
+
+
+def covered_words(starts: np.ndarray, n: int, n_words: int) -> np.ndarray:
+    """Which words lie in the n-grams with these starts."""
+    mask = np.zeros(n_words, bool)
+    for k in range(n):
+        mask[starts + k] = True
+    return mask
 
 
 def profile(text: str | None) -> tuple:
@@ -86,16 +91,16 @@ def profile(text: str | None) -> tuple:
         seen.add(line)
 
     hashes = np.fromiter(map(hash, words), np.int64, n).view(np.uint64)
-    covered = repeated_words(hashes, (3, *NGRAM_LIMITS))
-    n_repeat_words = int(covered[3].sum())
-    shares = [0.0] * len(NGRAM_LIMITS)
-    if n_repeat_words:
+    repeats = repeated_starts(hashes, (3, *NGRAM_LENGTHS))
+    n_repeat_words = int(covered_words(repeats[3][0], 3, n).sum())
+    shares = [0.0] * len(NGRAM_LENGTHS)
+    if len(repeats[min(NGRAM_LENGTHS)][1]):
         sizes = np.fromiter((len(w.decode()) for w in words), np.int64, n)
-        shares = [float(sizes[covered[k]].sum() / word_chars) for k in NGRAM_LIMITS]
+        shares = [float(sizes[covered_words(repeats[k][1], k, n)].sum() / word_chars) for k in NGRAM_LENGTHS]
     line_share = dup_line_chars / word_chars if word_chars else 0.0
 
     base_failed = n < MIN_WORDS or 100 * n_repeat_words > MAX_REPEAT_PERCENT * n
-    repetitive = line_share > LINE_LIMIT or any(s > limit for s, limit in zip(shares, NGRAM_LIMITS.values()))
+    repetitive = max(line_share, *shares) > REPEAT_LIMIT
     return (
         n, word_chars, n_symbols, n_dup_lines, n_repeat_words, line_share, shares, base_failed,
         not (base_failed or repetitive),
@@ -114,9 +119,9 @@ def with_repetition(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Words are runs of anything but ASCII blanks. ``n_dup_lines`` counts lines
     with a word that equal an earlier line; ``n_repeat_words`` counts words in
     3-word windows found at least twice, the first included;
-    ``dup_ngram_shares`` follows the lengths in ``NGRAM_LIMITS``. ``kept`` is
+    ``dup_ngram_shares`` follows the lengths in ``NGRAM_LENGTHS``. ``kept`` is
     false for fewer than 50 words, for more than half of the words repeated, or
-    for a share above its limit. A null text counts as empty and fails. Rows are
+    for a share above the limit. A null text counts as empty and fails. Rows are
     judged one by one, so ids, ties and further columns play no part; an earlier
     ``repetition`` column is replaced.
     """
