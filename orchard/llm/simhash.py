@@ -132,6 +132,8 @@ def near_duplicate_groups(
     fewer words than a shingle is one shingle; a null text or one without words has
     fingerprint zero and is linked like any other. Rows without an id are linked
     but name no component, so one of only such rows has a null ``component_id``.
+    ``version`` (a hash of the text) and ``component`` follow, which tell rows and
+    groups apart where ids repeat.
     Repeated rows stay. Further columns are ignored and an empty table gives an
     empty result.
     """
@@ -140,18 +142,32 @@ def near_duplicate_groups(
         lambda texts: pa.array([fingerprint(t.as_py(), shingle_words) for t in texts], pa.int64()), "bigint"
     )
     marked = store_table(
-        docs.select(F.col(id_col).alias(id_col), measure(F.col(text_col)).alias("fp")), new_run_dir(spark, "fingerprints")
+        docs.select(
+            F.col(id_col).alias(id_col), F.xxhash64(text_col).alias("version"), measure(F.col(text_col)).alias("fp")
+        ),
+        new_run_dir(spark, "fingerprints"),
     )
     distinct = marked.groupBy("fp").agg(F.min(id_col).alias("lowest"))
     component = connected_components(near_links(distinct, radius))
     group = F.coalesce("component", "fp")
     placed = distinct.join(component, distinct.fp == component.node, "left").select("fp", "lowest", group.alias("component"))
     named = placed.join(placed.groupBy("component").agg(F.min("lowest").alias("component_id")), "component")
-    return marked.join(named.select("fp", "component_id"), "fp").select(
-        id_col, F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
+    return marked.join(named, "fp").select(
+        id_col, F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id", "version", "component"
     )
 
 
+def one_of_each_group(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group that
+    :func:`near_duplicate_groups` found among them, the document with the smallest
+    id stays, once. A row without an id stays only if its whole group has none."""
+    first = F.min(F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"), "version"))
+    chosen = groups.groupBy("component").agg(first.alias("first")).select("first.id", "first.version")
+    same = F.col(f"row.`{id_col}`").eqNullSafe(F.col("id")) & (F.xxhash64(F.col(f"row.`{text_col}`")) == F.col("version"))
+    rows = docs.select(F.struct("*").alias("row")).join(chosen, same).dropDuplicates(["id", "version"])
+    return rows.select([F.col(f"row.`{c}`") for c in docs.columns])
+
+
 def document_groups(spark: SparkSession, table_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicate_groups(read_table(spark, table_dir, "documents").select("doc_id", "text"))
