@@ -48,12 +48,19 @@ def missing_as_null(
     return F.when(missing, F.lit(None).cast("string")).otherwise(s)
 
 
+def decimal_only(c: Column) -> Column:
+    """Whether the text holds nothing but the characters of decimal numbers. Casts
+    also accept type suffixes and hexadecimal digits, as in ``12d`` or ``0x1p3``."""
+    return ~c.rlike("[^0-9eE.+-]")
+
+
 def parse_number(c: str | Column, stripped: bool = False) -> Column:
     """Parse decimal text as double; unparsable, infinite or NaN text gives
     NULL. ``.28`` parses as 0.28."""
-    x = (_col(c) if stripped else strip_blanks(c)).try_cast("double")
+    text = _col(c) if stripped else strip_blanks(c)
+    x = text.try_cast("double")
     # x * 0 is 0 exactly for finite x (NaN for NaN and infinities).
-    return F.when(x * 0.0 == 0.0, x)
+    return F.when((x * 0.0 == 0.0) & decimal_only(text), x)
 
 
 def strip_columns(df, key: str, columns: list[str]):

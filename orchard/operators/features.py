@@ -107,6 +107,13 @@ def car_feature_names(pipeline_model) -> list[str]:
     return names
 
 
+def census_feature_names(pipeline_model) -> list[str]:
+    """Name every slot of the census feature vector: the column name for numbers,
+    ``<column>=VALUE`` for one-hot slots."""
+    indexer = next(s for s in pipeline_model.stages if hasattr(s, "labelsArray"))
+    return CENSUS_NUMERIC_FEATURES + [f"{c}={v}" for c, labels in zip(CENSUS_BLOCKS, indexer.labelsArray) for v in labels]
+
+
 CENSUS_NUMERIC_FEATURES = ["age", "education_num", "capital_gain", "capital_loss", "hours_per_week"]
 CENSUS_BLOCKS = [
     "workclass", "education", "marital_status", "occupation",

@@ -1,11 +1,10 @@
 """Validation, cleaning and deduplication of the raw feeds.
 
 Each ``ingest_*`` function returns an :class:`Ingested` pair: the typed,
-deduplicated table and a quarantine of rejected rows. Deduplication is
-expressed as a grouped ``max`` over a struct whose first fields are the
-tie-break order, so it runs as a hash aggregate with map-side combining:
-exact repeats and corrections collapse before the shuffle, and a hot key
-(one film holding a tenth of all ratings) is pre-aggregated per partition.
+deduplicated table and a quarantine of rejected rows. Deduplication is a grouped
+``max`` with map-side combining: exact repeats and corrections collapse before the
+shuffle, and a hot key (one film holding a tenth of all ratings) is pre-aggregated
+per partition.
 """
 
 from __future__ import annotations
@@ -70,43 +69,47 @@ def validate_film_ratings(ratings: DataFrame, films: DataFrame) -> DataFrame:
     return flagged.withColumn("reason", reason).drop("_known")
 
 
+def valid_film_ratings(ratings: DataFrame, films: DataFrame) -> DataFrame:
+    """The rows that :func:`validate_film_ratings` finds valid, by plain
+    conditions that reach the Parquet scan and a semi join with the catalogue."""
+    in_range = _in_id_range("user_id") & _in_id_range("film_id") & F.col("rating").between(0.5, 5.0)
+    return ratings.where(in_range).join(films.select("film_id"), "film_id", "left_semi").select(ratings.columns)
+
+
+#: A rating between 0.5 and 5 is a whole number of these steps in single precision;
+#: all of them lie below the factor that makes room for them beside a time.
+_RATING_STEPS = 1 << 24
+_RATING_ROOM = 1 << 27
+#: Stands for a missing time, before all others.
+_NO_TIME = -(1 << 62)
+
+
 def latest_rating_per_pair(valid: DataFrame) -> DataFrame:
     """One row per (user_id, film_id): the latest ``rated_at``, ties broken
-    by the higher rating. Order-independent and idempotent."""
-    best = F.max(F.struct(F.col("rated_at"), F.col("rating"))).alias("_best")
-    return (
-        valid.groupBy("user_id", "film_id")
-        .agg(best)
-        .select(
-            F.col("user_id").try_cast("int").alias("user_id"),
-            F.col("film_id").try_cast("int").alias("film_id"),
-            F.col("_best.rating").alias("rating"),
-            utc_instant(F.col("_best.rated_at")).alias("rated_at"),
-        )
+    by the higher rating. Order-independent and idempotent.
+
+    Time and rating are packed into one decimal number, since Spark aggregates
+    numbers by hashing but structs by sorting."""
+    micros = F.coalesce(F.unix_micros(utc_instant("rated_at")), F.lit(_NO_TIME)).cast("decimal(20,0)")
+    steps = (F.col("rating").cast("double") * _RATING_STEPS).cast("decimal(10,0)")
+    room = F.lit(_RATING_ROOM).cast("decimal(10,0)")
+    best = valid.groupBy("user_id", "film_id").agg(F.max(micros * room + steps).alias("_best"))
+    split = best.withColumn("_steps", F.pmod("_best", room)).withColumn(
+        "_micros", F.expr(f"(_best - _steps) div {_RATING_ROOM}")
+    )
+    return split.select(
+        F.col("user_id").try_cast("int").alias("user_id"),
+        F.col("film_id").try_cast("int").alias("film_id"),
+        (F.col("_steps").cast("double") / _RATING_STEPS).cast("float").alias("rating"),
+        F.when(F.col("_micros") != _NO_TIME, F.timestamp_micros("_micros")).alias("rated_at"),
     )
 
 
 def ingest_film_ratings(ratings: DataFrame, films: DataFrame) -> Ingested:
     """Validated ratings, one latest rating per user and film."""
-    tagged = validate_film_ratings(ratings.select("user_id", "film_id", "rating", "rated_at"), films)
-    valid = tagged.where(F.col("reason").isNull()).drop("reason")
-    return Ingested(latest_rating_per_pair(valid), tagged.where(F.col("reason").isNotNull()))
-
-
-def film_ratings_counts(ratings: DataFrame, films: DataFrame) -> DataFrame:
-    """One row: input, valid, invalid and superseded row counts, and the
-    number of kept pairs. Valid rows are counted in the same pass that
-    groups them, so the feed is read once per count."""
-    tagged = validate_film_ratings(ratings.select("user_id", "film_id", "rating", "rated_at"), films)
-    per_pair = tagged.groupBy(
-        F.col("reason").isNull().alias("_valid"), "user_id", "film_id"
-    ).agg(F.count(F.lit(1)).alias("_n"))
-    return per_pair.agg(
-        F.sum("_n").alias("n_input"),
-        F.sum(F.when(F.col("_valid"), F.col("_n")).otherwise(0)).alias("n_valid"),
-        F.sum(F.when(~F.col("_valid"), F.col("_n")).otherwise(0)).alias("n_invalid"),
-        F.count_if(F.col("_valid")).alias("n_kept"),
-    ).withColumn("n_superseded", F.col("n_valid") - F.col("n_kept"))
+    ratings = ratings.select("user_id", "film_id", "rating", "rated_at")
+    rejected = validate_film_ratings(ratings, films).where(F.col("reason").isNotNull())
+    return Ingested(latest_rating_per_pair(valid_film_ratings(ratings, films)), rejected)
 
 
 def validate_artist_plays(plays: DataFrame, artists: DataFrame) -> DataFrame:
@@ -128,9 +131,11 @@ def ingest_artist_plays(plays: DataFrame, artists: DataFrame) -> Ingested:
     """Validated play counts, one row per (user_id, artist_id) holding the
     largest weight seen (a correction only ever raises a count; exact
     repeats count once). A weight of 0 is kept."""
-    tagged = validate_artist_plays(plays.select("user_id", "artist_id", "weight"), artists)
+    plays = plays.select("user_id", "artist_id", "weight")
+    in_range = _in_id_range("user_id") & _in_id_range("artist_id") & (F.col("weight") >= 0)
     clean = (
-        tagged.where(F.col("reason").isNull())
+        plays.where(in_range)
+        .join(artists.select("artist_id"), "artist_id", "left_semi")
         .groupBy("user_id", "artist_id")
         .agg(F.max("weight").alias("weight"))
         .select(
@@ -139,7 +144,7 @@ def ingest_artist_plays(plays: DataFrame, artists: DataFrame) -> Ingested:
             F.col("weight").cast("int").alias("weight"),
         )
     )
-    return Ingested(clean, tagged.where(F.col("reason").isNotNull()))
+    return Ingested(clean, validate_artist_plays(plays, artists).where(F.col("reason").isNotNull()))
 
 
 # Column roles of the car adverts used by the price models.

@@ -103,64 +103,46 @@ def regression_errors(scored: DataFrame, label: str = "label", prediction: str =
     )
 
 
-def silhouette_squared_euclidean(
-    points: DataFrame, cluster: str, features: list[str], max_clusters: int = 1000
-) -> DataFrame:
+def silhouette_squared_euclidean(points: DataFrame, cluster: str, features: list[str]) -> DataFrame:
     """Mean silhouette with squared Euclidean distance, computed exactly
     without visiting pairs of points.
 
     For squared Euclidean distance the summed distance from x to the members
     of cluster C is n_C·|x|² - 2·x·S_C + Q_C, with n_C, the vector sum S_C
     and the summed squared norm Q_C of C. One aggregation gives these
-    per-cluster statistics (k rows, k checked against ``max_clusters``);
-    they enter a per-point expression as constants, so the silhouette is a
-    second map-only pass. Features are centred on their global mean first,
-    which leaves distances unchanged and keeps the expansion accurate.
+    per-cluster statistics, one row per cluster; gathered in one array, they
+    meet every point in a second pass that only maps. Features are centred on
+    their global mean first, which leaves distances unchanged and keeps the
+    expansion accurate.
 
     a(x) uses the n_C - 1 other members of x's cluster; s(x) = 0 when x is
-    alone in its cluster or a = b = 0. One row: n and the mean silhouette."""
+    alone in its cluster, when there is no other cluster, or when a = b = 0.
+    One row: n and the mean silhouette."""
     xs = [F.col(f).cast("double") for f in features]
     means = points.agg(*[F.avg(x).alias(f"m{i}") for i, x in enumerate(xs)]).first()
     centred = points.select(
         F.col(cluster).alias("_k"),
         *[(x - F.lit(means[f"m{i}"] or 0.0)).alias(f"_x{i}") for i, x in enumerate(xs)],
     )
-    d = len(features)
-    norm = sum((F.col(f"_x{i}") * F.col(f"_x{i}") for i in range(d)), F.lit(0.0))
-    stats_df = centred.groupBy("_k").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(norm).alias("q"),
-        *[F.sum(f"_x{i}").alias(f"s{i}") for i in range(d)],
-    )
-    stats = stats_df.limit(max_clusters + 1).collect()
-    if len(stats) > max_clusters:
-        raise ValueError(f"more than {max_clusters} clusters")
-    if not stats:
-        return points.sparkSession.createDataFrame([(0, None)], "n long, silhouette double")
-    sq = F.col("_norm")
-
-    def summed(st) -> Column:
-        dot = sum((F.col(f"_x{i}") * F.lit(float(st[f"s{i}"])) for i in range(d)), F.lit(0.0))
-        return F.lit(float(st["n"])) * sq - 2 * dot + F.lit(float(st["q"]))
-
-    own_n = F.lit(None).cast("double")
-    own_sum = F.lit(None).cast("double")
-    for st in stats:
-        here = F.col("_k") == F.lit(st["_k"])
-        own_n = F.when(here, F.lit(float(st["n"]))).otherwise(own_n)
-        own_sum = F.when(here, summed(st)).otherwise(own_sum)
-    others = [
-        F.when(F.col("_k") != F.lit(st["_k"]), summed(st) / F.lit(float(st["n"]))) for st in stats
-    ]
-    b = F.least(*others) if len(others) > 1 else others[0]
-    scored = centred.withColumn("_norm", norm).select(
-        own_n.alias("_n"), F.try_divide(own_sum, own_n - 1).alias("_a"), b.alias("_b")
+    d = range(len(features))
+    norm = sum((F.col(f"_x{i}") * F.col(f"_x{i}") for i in d), F.lit(0.0))
+    stats = centred.groupBy("_k").agg(
+        F.count(F.lit(1)).cast("double").alias("n"), F.sum(norm).alias("q"), *[F.sum(f"_x{i}").alias(f"s{i}") for i in d]
     )
-    a = F.greatest(F.col("_a"), F.lit(0.0))
-    bb = F.greatest(F.col("_b"), F.lit(0.0))
-    s = (
-        F.when((F.col("_n") <= 1) | F.col("_b").isNull(), F.lit(0.0))
-        .when(F.greatest(a, bb) == 0, F.lit(0.0))
-        .otherwise((bb - a) / F.greatest(a, bb))
+    clusters = stats.agg(F.collect_list(F.struct("*")).alias("_clusters"))
+
+    def summed(st: Column) -> Column:
+        dot = sum((F.col(f"_x{i}") * st[f"s{i}"] for i in d), F.lit(0.0))
+        return st["n"] * norm - 2 * dot + st["q"]
+
+    own = F.get(F.filter("_clusters", lambda st: st["_k"] == F.col("_k")), F.lit(0))
+    others = F.filter("_clusters", lambda st: st["_k"] != F.col("_k"))
+    scored = centred.join(F.broadcast(clusters)).select(
+        own["n"].alias("_n"),
+        F.greatest(F.try_divide(summed(own), own["n"] - 1), F.lit(0.0)).alias("_a"),
+        F.greatest(F.array_min(F.transform(others, lambda st: summed(st) / st["n"])), F.lit(0.0)).alias("_b"),
+        (F.size(others) == 0).alias("_single"),
     )
+    larger = F.greatest("_a", "_b")
+    s = F.when((F.col("_n") <= 1) | F.col("_single") | (larger == 0), F.lit(0.0)).otherwise((F.col("_b") - F.col("_a")) / larger)
     return scored.agg(F.count(F.lit(1)).alias("n"), F.avg(s).alias("silhouette"))

@@ -16,17 +16,24 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.runtime import new_run_dir
+from orchard.runtime import new_run_dir, store_table
 
 
-def spread_for_fitting(df: DataFrame) -> DataFrame:
-    """Spread the training rows over at least as many partitions as the
-    cluster has cores before an iterative fit reads them many times; a
-    single large file or row group otherwise trains in one task."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+#: Fewest partitions of a training set, and the rows that add another one.
+MIN_FIT_PARTITIONS = 8
+ROWS_PER_FIT_PARTITION = 100_000
+
+
+def spread_for_fitting(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Store the training rows once and deal them out by ``keys`` for a fit that
+    reads them many times.
+
+    The number of partitions and the rows and their order in each follow from the
+    rows alone, not from the cluster's cores or the files, because seeded fits draw
+    rows by partition and position."""
+    stored = store_table(df, new_run_dir(df.sparkSession, "training_rows"))
+    n = max(MIN_FIT_PARTITIONS, -(-stored.count() // ROWS_PER_FIT_PARTITION))
+    return stored.repartition(n, *keys).sortWithinPartitions(*keys)
 
 
 def decision_tree(max_depth: int, max_bins: int = 32, seed: int = 42, label: str = "label_index",
@@ -211,9 +218,10 @@ def _line_report(spark, df, x, y, n, slope, intercept) -> DataFrame:
     )
 
 
-def kmeans(k: int = 8, seed: int = 3, max_iter: int = 300, features: str = "features") -> KMeans:
+def kmeans(k: int = 8, seed: int = 3, max_iter: int = 10_000, features: str = "features") -> KMeans:
     """k-means with squared-Euclidean Lloyd iterations run until no centre
-    moves (tolerance 0) or ``max_iter``."""
+    moves (tolerance 0). They always come to an end, so ``max_iter`` only guards
+    against rounding that moves a centre to and fro."""
     return KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol=features,
                   predictionCol="cluster", distanceMeasure="euclidean")
 

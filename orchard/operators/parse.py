@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orchard.functions.cleaning import strip_blanks
+from orchard.functions.cleaning import parse_number, strip_blanks
 
 N_READINGS = 13
 
@@ -20,14 +20,6 @@ class Parsed:
     quarantine: DataFrame
 
 
-def _decimal(c: Column) -> Column:
-    """Strict decimal parse of one field: NULL unless the text is a finite
-    number (``.28`` is allowed)."""
-    x = c.try_cast("double")
-    # x * 0 is 0 exactly for finite x (NaN for NaN and infinities).
-    return F.when(x * 0.0 == 0.0, x)
-
-
 def parse_labeled_csv_lines(
     lines: DataFrame,
     id_col: str = "line_id",
@@ -55,7 +47,8 @@ def parse_labeled_csv_lines(
     )
     # x * 0 is 0 exactly for finite x (NaN for NaN and infinities, NULL for NULL).
     finite = [F.col(f"_v{i}") * 0.0 == 0.0 for i in range(n_features)]
-    ok = (F.col("_n") == n_features + 1) & F.col("label").isin(list(labels))
+    decimals = ~F.col(text_col).rlike(r"[^0-9eE.+,\s-]")
+    ok = decimals & (F.col("_n") == n_features + 1) & F.col("label").isin(list(labels))
     for f in finite:
         ok = ok & f
     tagged = cast_rows.select(
@@ -91,7 +84,7 @@ def parse_sparse_lines(
     )
     dense = F.array(
         *[
-            F.when(F.col(f"_r{i}") == "", F.lit(0.0)).otherwise(_decimal(F.col(f"_r{i}")))
+            F.when(F.col(f"_r{i}") == "", F.lit(0.0)).otherwise(parse_number(F.col(f"_r{i}"), stripped=True))
             for i in range(1, n_features + 1)
         ]
     )

@@ -3,15 +3,18 @@
 ``top_rows`` serves short reports (a top ten): Spark plans ``orderBy``
 followed by ``limit`` as a distributed top-k that keeps n rows per task.
 ``rank_all`` numbers every row of an ordering exactly without moving all
-rows into one task: rows are range-partitioned and sorted, each range
-partition numbers its own rows, and the per-partition row counts (one row
-per partition) give each partition's offset."""
+rows into one task: rows are range-partitioned and stored with the number of
+their range, each range numbers its own rows, and the row counts per range (one
+row each) give its offset. Both steps read the stored rows, because planning the
+ranges twice would not give the same ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orchard.runtime import new_run_dir, store_table
+
 
 def top_rows(df: DataFrame, n: int, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows of a total order, numbered 1..n."""
@@ -21,8 +24,9 @@ def top_rows(df: DataFrame, n: int, order: list[Column], rank_col: str = "rank")
 
 def rank_all(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Number all rows 1..N in a total order (``order`` must end in a key)."""
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
-        "_part", F.spark_partition_id()
+    ordered = store_table(
+        df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()),
+        new_run_dir(df.sparkSession, "ranked"),
     )
     local = ordered.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))

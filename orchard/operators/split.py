@@ -5,7 +5,8 @@ not change with partitioning, row order or re-runs (``randomSplit`` does)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orchard.functions.hashing import hash_bucket, unit_hash
@@ -29,23 +30,27 @@ def assign_folds(df: DataFrame, keys: list[str], n_folds: int, seed: int, out: s
     return df.withColumn(out, hash_bucket(seed, n_folds, *keys))
 
 
-def with_row_ids(scan: DataFrame, out: str = "row_id") -> DataFrame:
+def with_row_ids(scan: DataFrame, registry: str, out: str = "row_id") -> DataFrame:
     """Give every row of a file scan a unique 64-bit id, repeats included.
 
-    The id is (file ordinal << 40) | row position in the file, from the
-    scan's metadata, so it is the same on every read of the same files and
-    needs no shuffle. File ordinals come from the driver's file listing
-    (one entry per input file) and are joined as a small broadcast table."""
+    The id is (file number << 32) | row position in the file. File numbers belong
+    to full paths and are kept in the table ``registry``: files seen before keep
+    theirs and new files get the next ones, so an id never changes while its file
+    stays as it is. Only the list of files is numbered in one task."""
     spark = scan.sparkSession
-    names = sorted({p.rsplit("/", 1)[-1] for p in scan.inputFiles()})
-    if len(names) >= (1 << 23):
-        raise ValueError("too many input files for 23-bit file ordinals")
-    files = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "_file string, _ordinal long")
-    with_pos = scan.withColumn("_file", F.col("_metadata.file_name")).withColumn(
-        "_pos", F.col("_metadata.row_index")
-    )
+    path = F.col("_metadata.file_path")
+    try:
+        known = spark.read.parquet(registry)
+    except AnalysisException:
+        known = spark.createDataFrame([], "_file string, _number long")
+    start = known.agg(F.coalesce(F.max("_number") + 1, F.lit(0))).first()[0]
+    new = scan.select(path.alias("_file")).distinct().join(known, "_file", "left_anti")
+    numbered = new.withColumn("_number", F.row_number().over(Window.orderBy("_file")) + F.lit(start - 1).cast("long"))
+    numbered.write.mode("append").parquet(registry)
     return (
-        with_pos.join(F.broadcast(files), "_file")
-        .withColumn(out, F.shiftleft(F.col("_ordinal"), 40).bitwiseOR(F.col("_pos")))
-        .drop("_file", "_pos", "_ordinal")
+        scan.withColumn("_file", path)
+        .withColumn("_row", F.col("_metadata.row_index"))
+        .join(spark.read.parquet(registry), "_file")
+        .withColumn(out, F.shiftleft(F.col("_number"), 32).bitwiseOR(F.col("_row")))
+        .drop("_file", "_row", "_number")
     )

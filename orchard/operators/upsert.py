@@ -2,9 +2,9 @@
 
 A stored table is a folder of numbered versions, ``v=<n>``, each a
 complete Parquet copy, plus a commit log ``_log`` of version numbers. A
-merge reads version n and writes version n+1 with ``overwrite``: repeating
-a merge after a failure rewrites the same version, and readers only see
-versions recorded in the log, so a half-written version is never read.
+merge reads version n and writes version n+1. Readers only see versions recorded
+in the log, so a half-written version is never read; repeating a merge writes it
+anew, and leaves a recorded version alone.
 """
 
 from __future__ import annotations
@@ -38,10 +38,11 @@ def read_version(spark: SparkSession, root: str, version: int | None = None) ->
 
 
 def commit_version(df: DataFrame, root: str, version: int) -> DataFrame:
-    """Write ``df`` as ``version`` and record it in the log."""
+    """Write ``df`` as ``version`` and record it in the log. A version that the log
+    already has is returned as it is: a retry never touches it."""
     spark = df.sparkSession
-    df.write.mode("overwrite").parquet(f"{root}/v={version}")
     if version not in committed_versions(spark, root):
+        df.write.mode("overwrite").parquet(f"{root}/v={version}")
         spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(_log_path(root))
     return spark.read.parquet(f"{root}/v={version}")
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from itertools import product
+from multiprocessing.pool import ThreadPool
+
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,7 +71,7 @@ def _train_test(spark: SparkSession, table_dir: str):
 
 def _fit_price_model(spark, table_dir):
     train, test = _train_test(spark, table_dir)
-    train = models.spread_for_fitting(train).persist()
+    train = models.spread_for_fitting(train, ["listing_id"]).persist()
     return price_pipeline().fit(train), train, test
 
 
@@ -120,45 +122,38 @@ GRID_ELASTIC_NET = [0.0, 0.8, 1.0]
 
 
 def tune_car_price(spark: SparkSession, table_dir: str, parallelism: int = 8) -> DataFrame:
-    """3-fold cross-validation of the whole pipeline over the 27-point grid.
+    """3-fold cross-validation of the regression over the 27-point grid.
 
     Folds are a seeded hash of listing_id (a different seed from the
-    train/test split). The grid is ordered by regularisation, L1 share and
-    iterations, so the first minimum is the winner under the tie rule. The
-    best setting, refitted on all training rows, is stored."""
+    train/test split). Features are fitted once per fold, on the rows that
+    train it, and every point of the grid then fits the regression alone. The
+    best setting (ties: less regularisation, then L1 share, then iterations),
+    refitted on all training rows, is stored."""
     train, _ = _train_test(spark, table_dir)
-    train = models.spread_for_fitting(split.assign_folds(train, ["listing_id"], 3, FOLD_SEED)).persist()
-    pipe = price_pipeline()
-    lr = pipe.getStages()[-1]
-    grid = (
-        ParamGridBuilder()
-        .addGrid(lr.regParam, GRID_REG_PARAM)
-        .addGrid(lr.elasticNetParam, GRID_ELASTIC_NET)
-        .addGrid(lr.maxIter, GRID_MAX_ITER)
-        .build()
-    )
-    cv = CrossValidator(
-        estimator=pipe,
-        estimatorParamMaps=grid,
-        evaluator=RegressionEvaluator(labelCol="price", predictionCol="prediction", metricName="rmse"),
-        numFolds=3,
-        foldCol="fold",
-        parallelism=parallelism,
-        seed=SEED,
-    )
-    cv_model = cv.fit(train)
-    rows = []
-    for pm, rmse in zip(grid, cv_model.avgMetrics):
-        rows.append((int(pm[lr.maxIter]), float(pm[lr.regParam]), float(pm[lr.elasticNetParam]), float(rmse)))
+    train = models.spread_for_fitting(split.assign_folds(train, ["listing_id"], 3, FOLD_SEED), ["listing_id"]).persist()
+    grid = list(product(GRID_MAX_ITER, GRID_REG_PARAM, GRID_ELASTIC_NET))
+    evaluator = RegressionEvaluator(labelCol="price", predictionCol="prediction", metricName="rmse")
+    total = [0.0] * len(grid)
+    for fold in range(3):
+        preparation = Pipeline(stages=features.car_feature_stages()).fit(train.where(F.col("fold") != fold))
+        prepared = preparation.transform(train).select("fold", "features", "price").persist()
+        fitting, held_out = prepared.where(F.col("fold") != fold), prepared.where(F.col("fold") == fold)
+
+        def rmse(point: tuple[int, float, float]) -> float:
+            model = models.elastic_net(*point, label="price").fit(fitting)
+            return evaluator.evaluate(model.transform(held_out))
+
+        with ThreadPool(parallelism) as pool:
+            total = [t + x for t, x in zip(total, pool.map(rmse, grid))]
+        prepared.unpersist()
+    rows = [(*point, t / 3) for point, t in zip(grid, total)]
     best = min(rows, key=lambda r: (r[3], r[1], r[2], r[0]))
     table = spark.createDataFrame(
         [(*r, r == best) for r in rows],
         "max_iter int, reg_param double, elastic_net_param double, avg_rmse double, is_best boolean",
     )
     run = new_run_dir(spark, "tune_car_price")
-    # CrossValidator refits the first grid point of lowest mean RMSE on all
-    # training rows; with the grid order above that is ``best``.
-    cv_model.bestModel.write().overwrite().save(f"{run}/best_model")
+    price_pipeline(*best[:3]).fit(train).write().overwrite().save(f"{run}/best_model")
     spark.createDataFrame([best[:3]], "max_iter int, reg_param double, elastic_net_param double").write.mode(
         "overwrite"
     ).parquet(f"{run}/best_params")

@@ -79,7 +79,7 @@ def _scored(model, df: DataFrame) -> DataFrame:
 
 def fit_income_forest(spark: SparkSession, table_dir: str):
     train, test = split.keyed_split(_labelled(clean_census(spark, table_dir)), ["person_id"], SEED, 0.2)
-    train = models.spread_for_fitting(train).persist()
+    train = models.spread_for_fitting(train, ["person_id"]).persist()
     model = forest_pipeline().fit(train)
     train.unpersist()
     return model, test
@@ -99,6 +99,17 @@ def classify_income_forest(spark: SparkSession, table_dir: str) -> DataFrame:
     return scored
 
 
+def income_forest_feature_importance(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How much each named feature slot lowers the impurity in the income forest;
+    shares add up to 1, and unused slots have 0."""
+    model, _ = fit_income_forest(spark, table_dir)
+    names, shares = features.census_feature_names(model), model.stages[-1].featureImportances.toArray()
+    if len(names) != len(shares):
+        raise ValueError(f"{len(names)} slot names for {len(shares)} importances")
+    rows = [(i, name, float(share)) for i, (name, share) in enumerate(zip(names, shares))]
+    return spark.createDataFrame(rows, "position int, feature string, importance double")
+
+
 def score_with_stored_forest(people: DataFrame, model_path: str) -> DataFrame:
     """Score cleaned census rows with a stored forest pipeline: person_id,
     prediction (1 = '>50K') and the probability of '>50K'. Categories unseen

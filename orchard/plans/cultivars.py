@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orchard.operators import metrics, models, parse, split
 from orchard.runtime import new_run_dir, store_table
-from orchard.sources import read_table, write_lines
+from orchard.sources import read_libsvm, read_table, write_lines
 
 SEED = 42
 
@@ -55,7 +55,7 @@ def fit_tree(train: DataFrame, max_depth: int):
     Returns the tree, the label indexer and the original labels by index."""
     indexer = _label_indexer().fit(train.withColumn("label", F.col("label").cast("string")))
     prepared = indexer.transform(train.withColumn("label", F.col("label").cast("string")))
-    prepared = models.spread_for_fitting(prepared.withColumn("features", array_to_vector("features"))).persist()
+    prepared = models.spread_for_fitting(prepared.withColumn("features", array_to_vector("features")), ["line_id"]).persist()
     tree = models.decision_tree(max_depth, 32, SEED).fit(prepared)
     prepared.unpersist()
     labels = [int(float(v)) for v in indexer.labels]
@@ -128,6 +128,15 @@ def classify_cultivar_svm(spark: SparkSession, table_dir: str) -> DataFrame:
     return _classify(spark, rows, 5, 0.3, "classify_cultivar_svm")
 
 
+def classify_libsvm_file(spark: SparkSession, path: str) -> DataFrame:
+    """Depth-5 tree on LIBSVM text files of readings. Lines have no id, so a hash of
+    their content decides the 70/30 split; repeated lines all count."""
+    rows = read_libsvm(spark, path, parse.N_READINGS).select(
+        F.col("label").cast("int").alias("label"), vector_to_array("features").alias("features")
+    )
+    return _classify(spark, rows.withColumn("line_id", F.xxhash64("label", "features")), 5, 0.3, "classify_libsvm_file")
+
+
 def classify_cultivar_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Depth-3 tree with labels indexed by frequency over training rows,
     keyed 80/20 split; reports weighted F1, accuracy, n_test and per-label

@@ -23,9 +23,17 @@ def films(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "films")
 
 
-def clean_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Valid ratings, one latest rating per (user_id, film_id)."""
-    return ingest.ingest_film_ratings(raw_ratings(spark, table_dir), films(spark, table_dir)).clean
+def clean_ratings(spark: SparkSession, table_dir: str, user_id: int | None = None) -> DataFrame:
+    """Valid ratings, one latest rating per (user_id, film_id), of all users or one."""
+    raw = raw_ratings(spark, table_dir)
+    if user_id is not None:
+        raw = raw.where(F.col("user_id") == F.lit(user_id).cast("long"))
+    return ingest.ingest_film_ratings(raw, films(spark, table_dir)).clean
+
+
+def stored_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The valid ratings, cleaned once and stored for jobs that read them often."""
+    return store_table(clean_ratings(spark, table_dir), new_run_dir(spark, "clean_ratings"))
 
 
 def titles(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -80,17 +88,20 @@ def top_films_by_raters(spark: SparkSession, table_dir: str, n: int = 10) -> Dat
     )
 
 
-def _default_user(ratings: DataFrame) -> int | None:
-    return ratings.agg(F.min("user_id")).first()[0]
+def _default_user(spark: SparkSession, table_dir: str) -> int | None:
+    """The smallest user_id with a valid rating."""
+    valid = ingest.valid_film_ratings(raw_ratings(spark, table_dir), films(spark, table_dir))
+    return valid.agg(F.min("user_id")).first()[0]
 
 
 def user_film_history(spark: SparkSession, table_dir: str, user_id: int | None = None) -> DataFrame:
     """The films one user rated, best rated first (then latest, then
     film_id). Default user: the smallest user_id."""
-    ratings = clean_ratings(spark, table_dir)
     if user_id is None:
-        user_id = _default_user(ratings)
-    mine = ratings.where(F.col("user_id") == F.lit(user_id)).join(titles(spark, table_dir), "film_id")
+        user_id = _default_user(spark, table_dir)
+    if user_id is None:
+        user_id = 0  # no user has this id, so the history is empty
+    mine = clean_ratings(spark, table_dir, user_id).join(titles(spark, table_dir), "film_id")
     ranked = ranking.rank_all(mine, [F.col("rating").desc(), F.col("rated_at").desc(), F.col("film_id").asc()])
     return ranked.select("rank", "film_id", "title", "genres", "rating", "rated_at")
 
@@ -169,33 +180,32 @@ RANK, MAX_ITER, REG = 10, 5, 0.1
 
 def explicit_model(ratings: DataFrame):
     """Rank-10 explicit ALS: 5 iterations, regularisation 0.1, seeded."""
-    recommend.check_int32_ids(ratings, ["user_id", "film_id"])
     est = recommend.als("user_id", "film_id", "rating", rank=RANK, max_iter=MAX_ITER, reg_param=REG, seed=SEED)
     return recommend.fit_als(ratings, est)
 
 
 def als_explicit_factors(spark: SparkSession, table_dir: str) -> DataFrame:
     """Fit the explicit model and store its user and film factor tables."""
-    model = explicit_model(clean_ratings(spark, table_dir))
+    model = explicit_model(stored_ratings(spark, table_dir))
     run = new_run_dir(spark, "als_explicit")
     model.write().overwrite().save(f"{run}/model")
     return store_table(recommend.factor_table(model), f"{run}/factors")
 
 
 def recommend_all_users(spark: SparkSession, table_dir: str, n: int = 3) -> DataFrame:
-    model = explicit_model(clean_ratings(spark, table_dir))
+    model = explicit_model(stored_ratings(spark, table_dir))
     return recommend.top_items_for_all_users(model, n).select("user_id", "rank", "film_id", "score")
 
 
 def recommend_all_films(spark: SparkSession, table_dir: str, n: int = 3) -> DataFrame:
-    model = explicit_model(clean_ratings(spark, table_dir))
+    model = explicit_model(stored_ratings(spark, table_dir))
     return recommend.top_users_for_all_items(model, n).select("film_id", "rank", "user_id", "score")
 
 
 def recommend_user_subset(spark: SparkSession, table_dir: str, user_ids: list[int] | None = None, n: int = 5) -> DataFrame:
     """Top n films for listed users. Default list: the three smallest
     user_ids (one listed twice) and the unknown id 0."""
-    ratings = clean_ratings(spark, table_dir)
+    ratings = stored_ratings(spark, table_dir)
     if user_ids is None:
         smallest = [r[0] for r in ratings.select("user_id").distinct().orderBy("user_id").limit(3).collect()]
         user_ids = smallest + smallest[:1] + [0]
@@ -206,9 +216,9 @@ def recommend_user_subset(spark: SparkSession, table_dir: str, user_ids: list[in
 
 def recommend_with_catalog(spark: SparkSession, table_dir: str, user_id: int | None = None, n: int = 10) -> DataFrame:
     """One user's top n films with title and genres, best first."""
-    ratings = clean_ratings(spark, table_dir)
+    ratings = stored_ratings(spark, table_dir)
     if user_id is None:
-        user_id = _default_user(ratings)
+        user_id = ratings.agg(F.min("user_id")).first()[0]
     model = explicit_model(ratings)
     users = spark.createDataFrame([(int(user_id),)], "user_id int")
     recs = recommend.top_items_for_users(model, users, n)
@@ -218,7 +228,7 @@ def recommend_with_catalog(spark: SparkSession, table_dir: str, user_id: int | N
 
 
 def _split_ratings(spark: SparkSession, table_dir: str):
-    return split.keyed_split(clean_ratings(spark, table_dir), ["user_id", "film_id"], SEED, 0.2)
+    return split.keyed_split(stored_ratings(spark, table_dir), ["user_id", "film_id"], SEED, 0.2)
 
 
 def score_held_out_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -240,7 +250,7 @@ def recommend_films(spark: SparkSession, table_dir: str) -> DataFrame:
     train, test = _split_ratings(spark, table_dir)
     model = explicit_model(train)
     run = new_run_dir(spark, "recommend_films")
-    scored = model.transform(test)
+    scored = store_table(model.transform(test), f"{run}/held_out_scores")
     mean_rating = train.agg(F.avg("rating")).first()[0]
     errors = regression_errors(scored, "rating", "prediction").withColumn("model", F.lit("als")).unionByName(
         regression_errors(scored.withColumn("_mean", F.lit(mean_rating)), "rating", "_mean").withColumn(

@@ -60,7 +60,7 @@ def segment_features(people: DataFrame) -> DataFrame:
 
 def cluster_passengers(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every cleaned passenger with its k-means cluster (k 8, seed 3)."""
-    prepared = models.spread_for_fitting(segment_features(clean_passengers(spark, table_dir)))
+    prepared = models.spread_for_fitting(segment_features(clean_passengers(spark, table_dir)), ["passenger_id"]).persist()
     model = models.kmeans(KMEANS_K, KMEANS_SEED).fit(prepared)
     assigned = model.transform(prepared).withColumn("cluster", F.col("cluster").cast("int"))
     return assigned
@@ -70,6 +70,12 @@ def kmeans_passengers(spark: SparkSession, table_dir: str) -> DataFrame:
     return cluster_passengers(spark, table_dir).select("passenger_id", "cluster")
 
 
+def cluster_members(spark: SparkSession, table_dir: str, cluster: int = 1) -> DataFrame:
+    """The passengers of one k-means cluster with the features that it was built on."""
+    members = cluster_passengers(spark, table_dir).where(F.col("cluster") == cluster)
+    return members.select("passenger_id", *[F.col(c).cast("double").alias(c) for c in SEGMENT_FEATURES])
+
+
 def kmeans_centers(spark: SparkSession, table_dir: str) -> DataFrame:
     """Centres as the members' means, one row per cluster and feature."""
     return models.cluster_means(cluster_passengers(spark, table_dir), "cluster", SEGMENT_FEATURES)

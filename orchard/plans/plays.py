@@ -27,6 +27,11 @@ def clean_plays(spark: SparkSession, table_dir: str) -> DataFrame:
     return ingest.ingest_artist_plays(raw_plays(spark, table_dir), artists(spark, table_dir)).clean
 
 
+def stored_plays(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The valid plays, cleaned once and stored for jobs that read them often."""
+    return store_table(clean_plays(spark, table_dir), new_run_dir(spark, "clean_plays"))
+
+
 def names(spark: SparkSession, table_dir: str) -> DataFrame:
     return artists(spark, table_dir).select(
         F.col("artist_id").try_cast("int").alias("artist_id"),
@@ -65,7 +70,7 @@ def history(plays: DataFrame, catalog: DataFrame, user_id: int) -> DataFrame:
 
 
 def user_listening_history(spark: SparkSession, table_dir: str, user_id: int | None = None) -> DataFrame:
-    plays = clean_plays(spark, table_dir)
+    plays = stored_plays(spark, table_dir)
     if user_id is None:
         user_id = _default_user(plays)
     return history(plays, names(spark, table_dir), user_id).select("rank", "artist_id", "name", "weight")
@@ -85,7 +90,6 @@ def implicit_model(plays: DataFrame, stats_from: DataFrame | None = None):
     of ``stats_from`` (default: the same rows); below-average counts act as
     no preference."""
     scaled = profile.standardize(plays, "weight", "weight_scaled", stats_from=stats_from)
-    recommend.check_int32_ids(scaled, ["user_id", "artist_id"])
     est = recommend.als(
         "user_id", "artist_id", "weight_scaled", rank=RANK, max_iter=MAX_ITER, reg_param=REG,
         implicit=True, alpha=ALPHA, seed=SEED,
@@ -94,14 +98,14 @@ def implicit_model(plays: DataFrame, stats_from: DataFrame | None = None):
 
 
 def als_implicit_factors(spark: SparkSession, table_dir: str) -> DataFrame:
-    model, _ = implicit_model(clean_plays(spark, table_dir))
+    model, _ = implicit_model(stored_plays(spark, table_dir))
     run = new_run_dir(spark, "als_implicit")
     model.write().overwrite().save(f"{run}/model")
     return store_table(recommend.factor_table(model), f"{run}/factors")
 
 
 def recommend_artists_all_users(spark: SparkSession, table_dir: str, n: int = 10) -> DataFrame:
-    model, _ = implicit_model(clean_plays(spark, table_dir))
+    model, _ = implicit_model(stored_plays(spark, table_dir))
     return recommend.top_items_for_all_users(model, n).select("user_id", "rank", "artist_id", "score")
 
 
@@ -111,7 +115,7 @@ def _top_for_user(spark, model, user_id: int, n: int) -> DataFrame:
 
 
 def recommend_implicit_with_catalog(spark: SparkSession, table_dir: str, user_id: int | None = None, n: int = 10) -> DataFrame:
-    plays = clean_plays(spark, table_dir)
+    plays = stored_plays(spark, table_dir)
     if user_id is None:
         user_id = _default_user(plays)
     model, _ = implicit_model(plays)
@@ -121,7 +125,7 @@ def recommend_implicit_with_catalog(spark: SparkSession, table_dir: str, user_id
 
 def listening_vs_recommended(spark: SparkSession, table_dir: str, user_id: int | None = None, n: int = 10) -> DataFrame:
     """The user's top n artists by weight beside the model's top n."""
-    plays = clean_plays(spark, table_dir)
+    plays = stored_plays(spark, table_dir)
     if user_id is None:
         user_id = _default_user(plays)
     catalog = names(spark, table_dir)
@@ -139,7 +143,7 @@ def recommend_artists(spark: SparkSession, table_dir: str, n: int = 10) -> DataF
     """Implicit model on the keyed 80% of plays (standardised with training
     statistics). Stores held-out scores and the listening history of the
     smallest user, and returns every training user's top n with names."""
-    plays = clean_plays(spark, table_dir)
+    plays = stored_plays(spark, table_dir)
     train, test = split.keyed_split(plays, ["user_id", "artist_id"], SEED, 0.2)
     model, _ = implicit_model(train)
     run = new_run_dir(spark, "recommend_artists")

@@ -3,14 +3,17 @@ regression before and after PCA."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.operators import ingest, models, profile, split
 from orchard.operators.metrics import regression_errors
-from orchard.runtime import new_run_dir, store_table
+from orchard.runtime import new_run_dir, shared_root, store_table
 from orchard.sources import read_table
+from orchard.sources.tables import table_path
 
 SEED = 42
 FEATURES = ["season", "yr", "mnth", "holiday", "weekday", "workingday", "weathersit", "temp", "atemp", "hum", "windspeed"]
@@ -36,8 +39,12 @@ def ingest_rental_days(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def assign_row_ids(spark: SparkSession, table_dir: str) -> DataFrame:
-    return split.with_row_ids(raw_rentals(spark, table_dir)).select(
-        "row_id", "record_id", "station_id", "dteday", "cnt"
+    """Every raw row with its id. File numbers are kept per table, under the shared
+    folder, so that later runs give the same ids; the result is stored as well."""
+    table = hashlib.sha256(table_path(table_dir, "rental_days").encode()).hexdigest()[:16]
+    numbered = split.with_row_ids(raw_rentals(spark, table_dir), f"{shared_root(spark)}/row_id_files/{table}")
+    return store_table(
+        numbered.select("row_id", "record_id", "station_id", "dteday", "cnt"), new_run_dir(spark, "assign_row_ids")
     )
 
 
@@ -94,34 +101,44 @@ def rental_pca_projection(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-def compare_rental_pca_regression(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Elastic net on the 11 raw features and on the 8 principal components
-    of the training features, on one keyed split; returns train and test
-    n, r2 and rmse per model and stores the explained variance and the
-    actual-vs-predicted rows."""
-    rows = complete_rentals(spark, table_dir)
+def _pca_regressions(spark: SparkSession, table_dir: str, run: str) -> tuple[list[tuple], DataFrame]:
+    """Fit both regressions on one keyed split. Returns their errors on the training
+    rows, and the stored test rows with the actual count and both predictions."""
+    rows = store_table(complete_rentals(spark, table_dir), f"{run}/complete_days")
     train, test = split.keyed_split(rows, ["station_id", "dteday"], SEED, 0.2)
-    train = models.spread_for_fitting(train).persist()
-    run = new_run_dir(spark, "compare_rental_pca_regression")
+    train = models.spread_for_fitting(train, ["station_id", "dteday"]).persist()
     directions, ratios = models.pca_directions(train, FEATURES, N_COMPONENTS)
     spark.createDataFrame([(i + 1, float(r)) for i, r in enumerate(ratios)], "component int, ratio double").write.mode(
         "overwrite"
     ).parquet(f"{run}/explained_variance")
     pcs = [f"pc{k + 1}" for k in range(N_COMPONENTS)]
-    results = []
+    errors, scored = [], models.project(test, FEATURES, directions)
     for name, cols in [("raw", FEATURES), ("pca", pcs)]:
         assembler = VectorAssembler(inputCols=cols, outputCol="features")
-        tr = assembler.transform(models.project(train, FEATURES, directions))
-        te = assembler.transform(models.project(test, FEATURES, directions))
-        lr = models.elastic_net(100, 1.0, 0.8, label="cnt").fit(tr)
-        for part, df in [("train", tr), ("test", te)]:
-            scored = lr.transform(df)
-            if part == "test":
-                scored.select("station_id", "dteday", "cnt", "prediction").write.mode("overwrite").parquet(
-                    f"{run}/actual_vs_predicted/model={name}"
-                )
-            m = regression_errors(scored, "cnt", "prediction").first()
-            results.append((name, part, int(m["n"]), m["r2"], m["rmse"]))
+        fitting = assembler.transform(models.project(train, FEATURES, directions))
+        model = models.elastic_net(100, 1.0, 0.8, label="cnt").fit(fitting)
+        m = regression_errors(model.transform(fitting), "cnt", "prediction").first()
+        errors.append((name, "train", int(m["n"]), m["r2"], m["rmse"]))
+        scored = model.transform(assembler.transform(scored)).withColumnRenamed("prediction", f"prediction_{name}").drop("features")
     train.unpersist()
+    columns = ["station_id", "dteday", "cnt", "prediction_raw", "prediction_pca"]
+    return errors, store_table(scored.select(columns), f"{run}/actual_vs_predicted")
+
+
+def compare_rental_pca_regression(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Elastic net on the 11 raw features and on the 8 principal components
+    of the training features, on one keyed split; returns train and test
+    n, r2 and rmse per model and stores the explained variance and the
+    actual-vs-predicted rows."""
+    run = new_run_dir(spark, "compare_rental_pca_regression")
+    results, scored = _pca_regressions(spark, table_dir, run)
+    for name in ("raw", "pca"):
+        m = regression_errors(scored, "cnt", f"prediction_{name}").first()
+        results.append((name, "test", int(m["n"]), m["r2"], m["rmse"]))
     out = spark.createDataFrame(results, "model string, part string, n long, r2 double, rmse double")
     return store_table(out, f"{run}/comparison")
+
+
+def rental_pca_actual_vs_predicted(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The held-out rental days with their count and the predictions of both models."""
+    return _pca_regressions(spark, table_dir, new_run_dir(spark, "rental_pca_actual_vs_predicted"))[1]

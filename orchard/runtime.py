@@ -51,16 +51,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it.
-
-    Used before iterative work (model fitting, repeated scans) so that a
-    lost executor recomputes from the stored copy instead of the whole plan.
-    """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def store_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet to ``path`` and return the stored table."""
     df.write.mode(mode).parquet(path)

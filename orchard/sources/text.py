@@ -16,23 +16,31 @@ def text_schema(columns: list[str], typed: dict | None = None) -> StructType:
     return StructType([StructField(c, typed.get(c, StringType()), True) for c in columns])
 
 
-def read_csv_with_header(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Comma-separated UTF-8 text with a header line; quoted fields may hold
-    commas, quotes and line breaks. Values are kept exactly as written
-    (no trimming); an empty field reads as NULL."""
-    return (
+def read_csv_with_header(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
+    """Comma-separated UTF-8 text with a header line, whose names give each column
+    of ``schema`` its place in the file; further columns are passed over. Quoted
+    fields may hold commas and quotes. Values are kept exactly as written (no
+    trimming); an empty field reads as NULL.
+
+    With ``multi_line``, quoted fields may hold line breaks too, but a file can then
+    not be split between tasks."""
+    names = spark.read.option("header", True).option("quote", '"').option("escape", '"').csv(path).columns
+    wanted = {field.name: field for field in schema}
+    in_file = StructType([wanted.get(name, StructField(name, StringType())) for name in names])
+    rows = (
         spark.read.option("header", True)
         .option("encoding", "UTF-8")
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
-        .schema(schema)
+        .schema(in_file)
         .csv(path)
     )
+    return rows.select(schema.names)
 
 
 def read_csv_by_position(

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from orchard.functions.cleaning import missing_as_null, parse_number, strip_blanks
-from orchard.operators import approx, metrics, parse, ranking, split, upsert
+from orchard.operators import approx, ingest, metrics, models, parse, ranking, recommend, split, upsert
 from orchard.plans import films, rentals
-from orchard.runtime import new_run_dir
-from orchard.sources import read_table
+from orchard.runtime import new_run_dir, store_table
+from orchard.sources import read_csv_with_header, read_table
+from orchard.sources.text import text_schema
 
 
 def test_cleaning_expressions(spark):
@@ -125,14 +126,14 @@ def test_heavy_hitters_against_exact_counts(spark):
     df = spark.createDataFrame(pd.DataFrame({"film_id": keys.astype("int64")})).repartition(6)
     n = len(keys)
     exact = pd.Series(keys).value_counts()
-    got = {r.film_id: r.approx_count for r in approx.heavy_hitters(df, "film_id", 0.01, capacity=200).collect()}
+    got = {r.film_id: r.approx_count for r in approx.heavy_hitters(df, "film_id", 0.01).collect()}
     for k, c in exact.items():
         if c >= 0.01 * n:
             assert k in got
-        if c < (0.01 - 1 / 201) * n:
+        if c < (0.01 - 1 / 2001) * n:
             assert k not in got
     for k, c in got.items():
-        assert exact[k] - n / 201 <= c <= exact[k]
+        assert exact[k] - n / 2001 <= c <= exact[k]
 
 
 def test_approx_quantiles_within_rank_error(spark, sf_mid):
@@ -212,15 +213,100 @@ def test_silhouette_matches_pairwise_definition(spark):
     assert got.silhouette == pytest.approx(_brute_silhouette(pts, labels), rel=1e-9)
 
 
-def test_rank_all_matches_row_number(spark):
-    rng = np.random.default_rng(5)
-    pdf = pd.DataFrame({"id": np.arange(500), "w": rng.integers(0, 20, 500)})
-    df = spark.createDataFrame(pdf).repartition(5)
-    ranked = ranking.rank_all(df, [F.col("w").desc(), F.col("id").asc()]).toPandas()
-    expected = pdf.sort_values(["w", "id"], ascending=[False, True]).reset_index(drop=True)
-    expected["rank"] = np.arange(1, 501)
-    m = ranked.merge(expected, on=["id", "w"], suffixes=("", "_e"))
-    assert len(m) == 500 and (m["rank"] == m["rank_e"]).all()
+@pytest.mark.parametrize("n", [500, 200_000])
+def test_rank_all_numbers_every_row(spark, n):
+    rows = spark.range(n).select("id", F.pmod(F.xxhash64("id"), F.lit(20)).alias("w"), F.repeat(F.lit("text "), 8).alias("t"))
+    ranked = ranking.rank_all(rows, [F.col("w").desc(), F.col("id").asc()]).select("id", "w", "rank").toPandas()
+    expected = ranked.sort_values(["w", "id"], ascending=[False, True])
+    assert (expected["rank"].to_numpy() == np.arange(1, n + 1)).all()
+
+
+def test_ties_in_recommendations_go_to_the_smaller_id(spark):
+    """Users 1 and 2 prefer some items; user 3 was given no weight above 0, so the
+    implicit model scores everything 0 for it."""
+    plays = [(u, i, float(1 + (u * i) % 5)) for u in (1, 2) for i in range(1, 31)] + [(3, i, 0.0) for i in range(1, 31)]
+    ratings = spark.createDataFrame(plays, "user int, item int, weight double")
+    model = recommend.fit_als(ratings, recommend.als("user", "item", "weight", rank=3, implicit=True))
+    users = {r["id"]: np.array(r["features"], np.float32) for r in model.userFactors.collect()}
+    items = {r["id"]: np.array(r["features"], np.float32) for r in model.itemFactors.collect()}
+    assert not users[3].any()
+    found = recommend.top_items_for_all_users(model, 5).toPandas()
+    for user, rows in found.groupby("user"):
+        rows = rows.sort_values("rank")
+        scores = {i: round(float(users[user] @ f), 5) for i, f in items.items()}
+        assert list(rows["item"]) == sorted(scores, key=lambda i: (-scores[i], i))[:5] or user != 3
+        assert np.allclose(rows["score"], sorted(scores.values(), reverse=True)[:5], atol=1e-4)
+    assert list(found[found.user == 3].sort_values("rank")["item"]) == [1, 2, 3, 4, 5]
+    some = recommend.top_items_for_users(model, spark.createDataFrame([(3,), (3,), (99,)], "user int"), 2)
+    assert sorted((r["user"], r["rank"], r["item"]) for r in some.collect()) == [(3, 1, 1), (3, 2, 2)]
+
+
+def test_training_rows_do_not_depend_on_partitions(spark):
+    rows = spark.range(5000).select("id", F.rand(1).alias("x"))
+    rows = store_table(rows, new_run_dir(spark, "rows"))
+    one, other = (
+        models.spread_for_fitting(rows.repartition(n), ["id"]).select(F.spark_partition_id().alias("p"), "id") for n in (2, 13)
+    )
+    assert one.collect() == other.collect()
+
+
+def test_row_ids_survive_new_files_and_equal_names(spark, tmp_path):
+    root, registry = str(tmp_path / "rows"), str(tmp_path / "registry")
+    for part in "bc":
+        spark.range(20).coalesce(1).write.parquet(f"{root}/part={part}")
+        written = next((tmp_path / "rows" / f"part={part}").glob("*.parquet"))
+        written.rename(written.with_name("same.parquet"))
+
+    def ids():
+        return {(r["part"], r["id"]): r["row_id"] for r in split.with_row_ids(spark.read.parquet(root), registry).collect()}
+
+    first = ids()
+    assert len(set(first.values())) == 40
+    spark.range(20).coalesce(1).write.parquet(f"{root}/part=a")
+    later = ids()
+    assert len(set(later.values())) == 60
+    assert {k: later[k] for k in first} == first
+
+
+def test_sample_does_not_depend_on_files(spark, tmp_path):
+    rows = spark.range(20_000).select((F.col("id") % 9000).alias("k"), F.lit("x").alias("t"))
+    rows.repartition(5).write.parquet(str(tmp_path / "five"))
+    one = approx.sample_rows(rows, 0.05, 1)
+    other = approx.sample_rows(spark.read.parquet(str(tmp_path / "five")), 0.05, 1)
+    assert one.count() == other.count() > 800
+    assert one.exceptAll(other).count() == 0
+
+
+def test_only_decimal_text_is_a_number(spark):
+    cells = ["12", " .28 ", "-1.5e3", "12d", "12f", "0x1p3", "NaN", "Infinity", "", "1,5", None]
+    df = spark.createDataFrame([(c,) for c in cells], "c string")
+    assert [r[0] for r in df.select(parse_number("c")).collect()] == [12.0, 0.28, -1500.0] + [None] * 8
+    line = "1," + ",".join(["1.5"] * 12)
+    lines = spark.createDataFrame([(1, line + ",2"), (2, line + ",2d"), (3, line + ",0x1p3")], "line_id long, line string")
+    assert [r.line_id for r in parse.parse_labeled_csv_lines(lines).rows.collect()] == [1]
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    (tmp_path / "cars.csv").write_text('price,extra,make\n"1,5",x,"say ""a"""\n,y,b\n')
+    rows = read_csv_with_header(spark, str(tmp_path / "cars.csv"), text_schema(["make", "price"]))
+    assert [tuple(r) for r in rows.collect()] == [('say "a"', "1,5"), ("b", None)]
+
+
+def test_merge_leaves_a_recorded_version_alone(spark):
+    root = new_run_dir(spark, "merge-test")
+    upsert.commit_version(spark.range(3), root, 1)
+    assert upsert.commit_version(spark.range(9), root, 1).count() == 3
+
+
+def test_latest_rating_keeps_time_and_rating_exactly(spark):
+    rows = [(1, 1, r, t) for t in ("2020-01-01 00:00:01", "2020-01-01 00:00:02.000003") for r in (0.5, 4.9, 3.3)]
+    rows += [(1, 2, 5.0, None), (1, 3, 1.1, None), (1, 3, 0.7, "1969-12-31 23:59:59")]
+    df = spark.createDataFrame(rows, "user_id long, film_id long, rating float, t string").withColumn("rated_at", F.to_timestamp("t"))
+    found = ingest.latest_rating_per_pair(df.drop("t"))
+    got = {r.film_id: (round(r.rating, 6), str(r.rated_at)) for r in found.collect()}
+    assert got == {1: (4.9, "2020-01-01 00:00:02.000003"), 2: (5.0, "None"), 3: (0.7, "1969-12-31 23:59:59")}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
 def test_versioned_merge_is_idempotent(spark):
