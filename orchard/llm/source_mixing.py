@@ -51,12 +51,14 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, id_col: str, text_col: str
     """The domains in order of the classifier's probabilities, and the classifier.
 
     It learns from about ``MAX_LABELLED`` labelled documents, drawn by a hash of
-    their id, each of which counts once. Fewer than two domains need none."""
+    their id, each of which counts once. Fewer than two domains among ``docs`` need
+    no classifier."""
     spark = docs.sparkSession
     share = MAX_LABELLED / max(labelled.count(), 1)
     drawn = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < 1_000_000 * share
     chosen = store_table(labelled.filter(drawn).select(id_col, "domain").distinct(), new_run_dir(spark, "labelled"))
-    domains = sorted(r["domain"] for r in chosen.select("domain").distinct().collect())
+    present = chosen.join(docs.select(id_col), id_col, "left_semi")
+    domains = sorted(r["domain"] for r in present.select("domain").distinct().collect())
     if len(domains) < 2:
         return domains, None
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
