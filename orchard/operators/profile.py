@@ -1,10 +1,13 @@
 """Table profiles: summaries, missing-value counts, correlations and
-standardisation. Each profile is one aggregation pass over the table (the
-per-column aggregates are computed side by side, with map-side partial
-aggregation), reshaped into a long table afterwards."""
+standardisation. Profiles aggregate all columns side by side, with map-side partial
+aggregation, and reshape the result into a long table afterwards."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +25,11 @@ def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per column over its non-NULL values: n, mean, sample stddev (NULL for
     n < 2), min, linearly interpolated quartiles (position p(n-1)) and max.
 
-    Exact quartiles use the ``percentile`` aggregate, whose state is a map of
-    distinct values to counts; for columns with very many distinct values
-    use :func:`approx_describe_columns`."""
+    Sketches first bracket every quartile between two values close to it. A second
+    pass counts the values below and within each bracket, and a third finds the
+    exact quartile among those within, so no task holds all distinct values."""
+    accuracy = 10_000
+    near = [min(1.0, max(0.0, p + d / accuracy)) for p in QUARTILES for d in (-3, 3)]
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
@@ -34,10 +39,39 @@ def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:
             F.stddev_samp(x).alias(f"sd{i}"),
             F.min(x).alias(f"min{i}"),
             F.max(x).alias(f"max{i}"),
-            F.percentile(x, F.lit(QUARTILES)).alias(f"q{i}"),
+            F.percentile_approx(x, near, accuracy).alias(f"near{i}"),
         ]
-    wide = df.agg(*aggs)
-    return _long([_summary_struct(c, i) for i, c in enumerate(columns)], wide)
+    wide = df.agg(*aggs).first()
+    brackets = {
+        (i, q): (wide[f"near{i}"][2 * q], wide[f"near{i}"][2 * q + 1])
+        for i in range(len(columns)) if wide[f"n{i}"] for q in range(len(QUARTILES))
+    }
+
+    def within(i: int, q: int) -> Column:
+        return F.col(columns[i]).cast("double").between(*brackets[i, q])
+
+    exact = {}
+    if brackets:
+        counts = df.agg(
+            *[F.count_if(F.col(columns[i]).cast("double") < low).alias(f"below{i}_{q}") for (i, q), (low, _) in brackets.items()],
+            *[F.count_if(within(i, q)).alias(f"within{i}_{q}") for i, q in brackets],
+        ).first()
+        places = []
+        for i, q in brackets:
+            position = QUARTILES[q] * (wide[f"n{i}"] - 1) - counts[f"below{i}_{q}"]
+            share = min(1.0, max(0.0, position / max(counts[f"within{i}_{q}"] - 1, 1)))
+            x = F.when(within(i, q), F.col(columns[i]).cast("double"))
+            places.append(F.percentile(x, F.lit(share)).alias(f"q{i}_{q}"))
+        exact = df.agg(*places).first().asDict()
+    rows = [
+        (c, wide[f"n{i}"], wide[f"mean{i}"], wide[f"sd{i}"], wide[f"min{i}"],
+         *[exact.get(f"q{i}_{q}") for q in range(len(QUARTILES))], wide[f"max{i}"])
+        for i, c in enumerate(columns)
+    ]
+    return df.sparkSession.createDataFrame(
+        rows,
+        "column_name string, n long, mean double, stddev double, min double, q1 double, median double, q3 double, max double",
+    )
 
 
 def approx_describe_columns(df: DataFrame, columns: list[str], accuracy: int = 10000) -> DataFrame:
@@ -101,27 +135,55 @@ def missing_value_profile(df: DataFrame, table_name: str, columns: list[str]) ->
     return _long(structs, wide)
 
 
+def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each pair of columns, sums over the rows of a partition where both have
+    values. Columns come shifted so that their smallest value is 0."""
+    total = None
+    for batch in batches:
+        x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+        known = ~np.isnan(x)
+        x, one = np.where(known, x, 0.0), known.astype(float)
+        # Entry (i, j): rows, then sum, square sum, minimum and maximum of column i, and the products.
+        low = np.stack([np.where(known & known[:, [j]], x, np.inf).min(axis=0, initial=np.inf) for j in range(x.shape[1])], 1)
+        high = np.stack([np.where(known & known[:, [j]], x, -np.inf).max(axis=0, initial=-np.inf) for j in range(x.shape[1])], 1)
+        sums = np.stack([one.T @ one, x.T @ one, (x * x).T @ one, x.T @ x])
+        if total is None:
+            total = sums, low, high
+        else:
+            total = total[0] + sums, np.minimum(total[1], low), np.maximum(total[2], high)
+    if total is not None:
+        i, j = np.indices(total[1].shape).reshape(2, -1)
+        columns = [*total[0].reshape(4, -1), total[1].ravel(), total[2].ravel()]
+        names = ["i", "j", "n", "sum", "squares", "products", "low", "high"]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (i, j, *columns)], names)
+
+
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of columns over the rows
     where both are non-NULL. NULL when either is constant there or fewer
     than two rows remain; the diagonal is exactly 1 otherwise.
 
-    Each unordered pair is one ``corr`` aggregate in a single pass."""
-    aggs = []
-    for i, a in enumerate(columns):
-        for j in range(i, len(columns)):
-            b = columns[j]
-            aggs.append(F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"c{i}_{j}"))
-    wide = df.agg(*aggs)
-    structs = []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            lo, hi = min(i, j), max(i, j)
-            r = F.col(f"c{lo}_{hi}")
-            r = F.when(r.isNull() | F.isnan(r), F.lit(None).cast("double"))
-            r = r.otherwise(F.lit(1.0) if i == j else F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(f"c{lo}_{hi}"))))
-            structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("corr")))
-    return _long(structs, wide)
+    Every partition is summed up as one matrix product and gives one row per pair."""
+    values = [F.col(c).cast("double") for c in columns]
+    lowest = df.agg(*[F.min(x).alias(f"m{i}") for i, x in enumerate(values)]).first()
+    shifted = df.select(*[(x - F.lit(lowest[f"m{i}"] or 0.0)).alias(f"x{i}") for i, x in enumerate(values)])
+    sums = shifted.mapInArrow(
+        _pair_sums, "i long, j long, n double, sum double, squares double, products double, low double, high double"
+    )
+    pairs = sums.groupBy("i", "j").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sum", "squares", "products")], F.min("low").alias("low"), F.max("high").alias("high")
+    )
+    other = pairs.select(F.col("i").alias("j"), F.col("j").alias("i"), *[F.col(c).alias(f"other_{c}") for c in ("sum", "squares", "low", "high")])
+    spread = F.col("squares") - F.col("sum") * F.col("sum") / F.col("n")
+    other_spread = F.col("other_squares") - F.col("other_sum") * F.col("other_sum") / F.col("n")
+    r = (F.col("products") - F.col("sum") * F.col("other_sum") / F.col("n")) / F.sqrt(spread * other_spread)
+    varied = (F.col("low") < F.col("high")) & (F.col("other_low") < F.col("other_high"))
+    names = F.array(*map(F.lit, columns))
+    return pairs.join(other, ["i", "j"]).select(
+        F.get(names, F.col("i").cast("int")).alias("col_a"),
+        F.get(names, F.col("j").cast("int")).alias("col_b"),
+        F.when(varied, F.when(F.col("i") == F.col("j"), 1.0).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))).alias("corr"),
+    )
 
 
 def standardize(df: DataFrame, column: str, out: str, stats_from: DataFrame | None = None) -> DataFrame:
