@@ -1,10 +1,11 @@
 """Stored tables updated by merging batches, without a table format.
 
-A stored table is a folder of numbered versions, ``v=<n>``, each a
-complete Parquet copy, plus a commit log ``_log`` of version numbers. A
-merge reads version n and writes version n+1. Readers only see versions recorded
-in the log, so a half-written version is never read; repeating a merge writes it
-anew, and leaves a recorded version alone.
+Rows are dealt into buckets by a hash of their key. Version ``n`` of a table is a
+folder ``v=<n>`` with the buckets that changed, and a log that names them; a reader
+takes each bucket from its latest version. A merge therefore reads and writes only
+the buckets that its batch touches. Readers only see versions in the log, so a
+half-written version is never read; repeating a merge writes it anew, and leaves a
+recorded version alone.
 """
 
 from __future__ import annotations
@@ -12,39 +13,60 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Buckets of a new table. More of them make merges of small batches cheaper.
+BUCKETS = 64
 
-def _log_path(root: str) -> str:
-    return f"{root}/_log"
 
+def _bucket(keys: list[str], n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
+
+def _log(spark: SparkSession, root: str) -> list[tuple[int, int | None, int]]:
+    """Version, bucket and number of buckets, for every bucket written. A version
+    without rows has one entry without a bucket."""
     try:
-        return sorted(r[0] for r in spark.read.parquet(_log_path(root)).select("version").distinct().collect())
+        return sorted(map(tuple, spark.read.parquet(f"{root}/_log").collect()), key=lambda x: x[0])
     except AnalysisException:
         return []
 
 
-def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:
-    """The given committed version, or the latest; None for an empty table."""
-    versions = committed_versions(spark, root)
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    return sorted({version for version, _, _ in _log(spark, root)})
+
+
+def read_version(
+    spark: SparkSession, root: str, version: int | None = None, buckets: set[int] | None = None
+) -> DataFrame | None:
+    """The table as of a committed version, by default the latest, or only some of
+    its buckets; None where it has no rows."""
+    log = _log(spark, root)
     if version is None:
-        version = versions[-1] if versions else None
-    if version is None or version not in versions:
+        version = max((v for v, _, _ in log), default=0)
+    if version not in {v for v, _, _ in log}:
         return None
-    return spark.read.parquet(f"{root}/v={version}")
+    latest = {bucket: v for v, bucket, _ in log if v <= version and bucket is not None}
+    paths = [f"{root}/v={v}/_bucket={b}" for b, v in latest.items() if buckets is None or b in buckets]
+    return spark.read.parquet(*paths) if paths else None
 
 
-def commit_version(df: DataFrame, root: str, version: int) -> DataFrame:
-    """Write ``df`` as ``version`` and record it in the log. A version that the log
-    already has is returned as it is: a retry never touches it."""
+def commit_version(df: DataFrame, root: str, version: int, keys: list[str], n_buckets: int = BUCKETS) -> DataFrame:
+    """Write the rows of whole buckets as ``version``, record it in the log and
+    return the table. A version that the log already has is returned as it is."""
     spark = df.sparkSession
     if version not in committed_versions(spark, root):
-        df.write.mode("overwrite").parquet(f"{root}/v={version}")
-        spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(_log_path(root))
-    return spark.read.parquet(f"{root}/v={version}")
+        path = f"{root}/v={version}"
+        dealt = df.withColumn("_bucket", _bucket(keys, n_buckets)).repartition("_bucket")
+        dealt.write.mode("overwrite").partitionBy("_bucket").parquet(path)
+        written = [] if df.isEmpty() else [r[0] for r in spark.read.parquet(path).select("_bucket").distinct().collect()]
+        entries = [(version, bucket, n_buckets) for bucket in written or [None]]
+        spark.createDataFrame(entries, "version long, bucket int, n_buckets int").coalesce(1).write.mode("append").parquet(
+            f"{root}/_log"
+        )
+    table = read_version(spark, root, version)
+    return df.limit(0) if table is None else table.select(df.columns)
 
 
 def merge_into(
@@ -52,14 +74,18 @@ def merge_into(
     batch: DataFrame,
     base_version: int,
     merge: Callable[[DataFrame], DataFrame],
+    keys: list[str],
 ) -> DataFrame:
-    """Write version ``base_version + 1`` = ``merge(version base_version ∪
-    batch)``. ``merge`` must be idempotent (a max per key, for example), so
-    merging the same batch twice changes nothing."""
+    """Write version ``base_version + 1``, in which the buckets that ``batch``
+    touches are ``merge(bucket ∪ batch)``, and return the table. ``merge`` must be
+    idempotent (a max per key, for example), so merging the same batch twice
+    changes nothing."""
     spark = batch.sparkSession
-    current = read_version(spark, root, base_version) if base_version > 0 else None
-    combined = batch if current is None else current.unionByName(batch)
-    return commit_version(merge(combined), root, base_version + 1)
+    n_buckets = next((n for _, _, n in _log(spark, root)), BUCKETS)
+    touched = {r[0] for r in batch.select(_bucket(keys, n_buckets)).distinct().collect()}
+    current = read_version(spark, root, base_version, touched) if base_version > 0 else None
+    combined = batch if current is None else current.select(batch.columns).unionByName(batch)
+    return commit_version(merge(combined), root, base_version + 1, keys, n_buckets)
 
 
 def latest_per_key(keys: list[str], order: list[str], columns: list[str]) -> Callable[[DataFrame], DataFrame]:

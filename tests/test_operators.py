@@ -2,6 +2,7 @@
 on the scale tables."""
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -292,12 +293,6 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     assert [tuple(r) for r in rows.collect()] == [('say "a"', "1,5"), ("b", None)]
 
 
-def test_merge_leaves_a_recorded_version_alone(spark):
-    root = new_run_dir(spark, "merge-test")
-    upsert.commit_version(spark.range(3), root, 1)
-    assert upsert.commit_version(spark.range(9), root, 1).count() == 3
-
-
 def test_latest_rating_keeps_time_and_rating_exactly(spark):
     rows = [(1, 1, r, t) for t in ("2020-01-01 00:00:01", "2020-01-01 00:00:02.000003") for r in (0.5, 4.9, 3.3)]
     rows += [(1, 2, 5.0, None), (1, 3, 1.1, None), (1, 3, 0.7, "1969-12-31 23:59:59")]
@@ -309,18 +304,36 @@ def test_latest_rating_keeps_time_and_rating_exactly(spark):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
-def test_versioned_merge_is_idempotent(spark):
-    root = new_run_dir(spark, "merge-test")
+def _merge_parts(spark):
     cols = ["k", "t", "v"]
-    merge = upsert.latest_per_key(["k"], ["t", "v"], cols)
-    base = spark.createDataFrame([(1, 1, 1.0), (2, 5, 2.0)], "k int, t int, v double")
-    upsert.commit_version(base, root, 1)
-    batch = spark.createDataFrame([(1, 3, 9.0), (2, 4, 7.0), (3, 1, 1.0), (3, 1, 1.0)], "k int, t int, v double")
-    once = upsert.merge_into(root, batch, 1, merge).collect()
-    twice = upsert.merge_into(root, batch, 1, merge).collect()
-    assert sorted(once) == sorted(twice)
-    assert sorted((r.k, r.t, r.v) for r in once) == [(1, 3, 9.0), (2, 5, 2.0), (3, 1, 1.0)]
-    assert upsert.committed_versions(spark, root) == [1, 2]
+    base = spark.createDataFrame([(k, 1, 1.0) for k in range(200)] + [(1000, 5, 2.0)], "k int, t int, v double")
+    batch = spark.createDataFrame([(1, 3, 9.0), (1000, 4, 7.0), (2000, 1, 1.0), (2000, 1, 1.0)], "k int, t int, v double")
+    return new_run_dir(spark, "merge-test"), base, batch, upsert.latest_per_key(["k"], ["t", "v"], cols)
+
+
+def test_versioned_merge_is_idempotent_and_writes_touched_buckets(spark):
+    root, base, batch, merge = _merge_parts(spark)
+    upsert.commit_version(base, root, 1, ["k"])
+    once = sorted(upsert.merge_into(root, batch, 1, merge, ["k"]).collect())
+    twice = sorted(upsert.merge_into(root, batch, 1, merge, ["k"]).collect())
+    again = sorted(upsert.merge_into(root, batch, 2, merge, ["k"]).collect())
+    assert once == twice == again
+    expected = {k: (1, 1.0) for k in range(200)} | {1: (3, 9.0), 1000: (5, 2.0), 2000: (1, 1.0)}
+    assert {r.k: (r.t, r.v) for r in once} == expected
+    assert upsert.committed_versions(spark, root) == [1, 2, 3]
+    assert len(list(Path(root, "v=2").glob("_bucket=*"))) <= 3 < len(list(Path(root, "v=1").glob("_bucket=*")))
+    assert upsert.read_version(spark, root, 1).count() == base.count()
+
+
+def test_merge_stopped_midway_is_repeated_and_a_recorded_one_left_alone(spark):
+    root, base, batch, merge = _merge_parts(spark)
+    upsert.commit_version(base, root, 1, ["k"])
+    base.withColumn("_bucket", F.lit(0)).write.partitionBy("_bucket").parquet(f"{root}/v=2")  # written, but not in the log
+    assert upsert.read_version(spark, root).count() == base.count()
+    assert upsert.merge_into(root, batch, 1, merge, ["k"]).count() == base.count() + 1
+    before = {f: f.stat().st_mtime_ns for f in Path(root, "v=2").rglob("*.parquet")}
+    upsert.merge_into(root, batch.limit(1), 1, merge, ["k"])
+    assert {f: f.stat().st_mtime_ns for f in Path(root, "v=2").rglob("*.parquet")} == before
 
 
 def test_approx_describe_within_rank_error(spark, sf_mid):
