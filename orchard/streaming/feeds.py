@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orchard.functions.time import utc_instant
-from orchard.operators import ingest
+from orchard.operators import ingest, upsert
 
+RATING_KEYS = ["user_id", "film_id"]
 RATING_COLUMNS = ["user_id", "film_id", "rating", "rated_at"]
 
 
@@ -46,12 +47,11 @@ def ingest_ratings_stream(
     """Two queries over the ratings feed.
 
     Invalid rows (checked against the film catalogue, a stream-static join)
-    go to a Parquet quarantine sink. Valid rows feed a running
-    ``max(rated_at, rating)`` per (user_id, film_id) held in the state
-    store; each micro-batch appends only the pairs whose stored rating
-    changed, so a batch costs its own size, not the table's. A late row
-    older than the stored one changes nothing and emits nothing. The stored
-    table is read with :func:`latest_ratings`."""
+    go to a Parquet quarantine sink. Valid rows are merged into the stored table,
+    one version per micro-batch: the latest rating per (user_id, film_id) stays, a
+    late row older than the stored one changes nothing, and a batch that is
+    replayed after a restart finds its version recorded. No state is kept between
+    batches. The table is read with :func:`latest_ratings`."""
     tagged = ingest.validate_film_ratings(feed.select(*RATING_COLUMNS), films)
     bad = (
         tagged.where(F.col("reason").isNotNull())
@@ -60,27 +60,24 @@ def ingest_ratings_stream(
         .option("checkpointLocation", f"{checkpoint}/quarantine")
         .outputMode("append")
     )
-    best = F.max(F.struct(F.col("rated_at"), F.col("rating"))).alias("_best")
-    updates = (
-        tagged.where(F.col("reason").isNull())
-        .groupBy("user_id", "film_id")
-        .agg(best)
-        .select("user_id", "film_id", F.col("_best.rating").alias("rating"), F.col("_best.rated_at").alias("rated_at"))
-    )
-    return [_run(bad, available_now), _changelog_sink(updates, table_root, f"{checkpoint}/table", available_now)]
+    merge = upsert.latest_per_key(RATING_KEYS, ["rated_at", "rating"], RATING_COLUMNS)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        latest = ingest.latest_rating_per_pair(batch).persist()
+        upsert.merge_into(table_root, latest, batch_id, merge, RATING_KEYS)
+        latest.unpersist()
+
+    valid = ingest.valid_film_ratings(feed.select(*RATING_COLUMNS), films)
+    good = valid.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{checkpoint}/table")
+    return [_run(bad, available_now), _run(good, available_now)]
 
 
 def latest_ratings(spark: SparkSession, table_root: str) -> DataFrame:
-    """The stored latest-per-pair ratings: per pair, the greatest
-    (rated_at, rating) among the appended changes."""
-    log = spark.read.parquet(table_root)
-    best = F.max(F.struct(F.col("rated_at"), F.col("rating"))).alias("_best")
-    return log.groupBy("user_id", "film_id").agg(best).select(
-        F.col("user_id").try_cast("int").alias("user_id"),
-        F.col("film_id").try_cast("int").alias("film_id"),
-        F.col("_best.rating").alias("rating"),
-        utc_instant(F.col("_best.rated_at")).alias("rated_at"),
-    )
+    """The stored table of the latest rating per pair."""
+    table = upsert.read_version(spark, table_root)
+    if table is None:
+        return spark.createDataFrame([], "user_id int, film_id int, rating float, rated_at timestamp")
+    return table.select(*RATING_COLUMNS)
 
 
 def ingest_plays_stream(
