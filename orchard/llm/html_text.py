@@ -73,12 +73,12 @@ def _kind(tag: str, attributes: str) -> tuple[str, bool]:
 class Page:
     """The elements of one page in page order, and its text pieces.
 
-    ``parent``, ``place`` (a hash of the names from the root down), ``main`` and
-    ``other`` have an entry per element; ``pieces`` holds element and text, where
+    ``parent``, ``place`` (a hash of the names from the root down), ``inline``,
+    ``main`` and ``other`` have an entry per element; ``pieces`` holds element and text, where
     the text ``None`` is a block boundary."""
 
     def __init__(self, source: str):
-        self.parent, self.place, self.main, self.other = [-1], [0], [False], [False]
+        self.parent, self.place, self.inline, self.main, self.other = [-1], [0], [False], [False], [False]
         self.pieces: list[tuple[int, str | None]] = []
         stack, at = [("", 0)], 0
         for found in _MARKUP.finditer(source):
@@ -96,8 +96,6 @@ class Page:
                 if tag not in INLINE_TAGS:
                     self._close(stack, ENDS.get(tag, {"p"}), SCOPES)
                 stack.append((tag, self._open(stack[-1][1], tag, found[4] or "")))
-                if (found[4] or "").endswith("/") and tag in ("path", "circle", "rect"):
-                    stack.pop()
         if at < len(source):
             self.pieces.append((stack[-1][1], source[at:]))
 
@@ -105,6 +103,7 @@ class Page:
         name, other = _kind(tag, attributes if "=" in attributes else "")
         self.parent.append(parent)
         self.place.append(_hash(f"{self.place[parent]}>{name}"))
+        self.inline.append(tag in INLINE_TAGS)
         self.other.append(other or self.other[parent])
         self.main.append(self.main[parent] or tag in MAIN_TAGS and not self.other[-1])
         return len(self.parent) - 1
@@ -119,7 +118,8 @@ class Page:
                 return
 
     def places(self) -> list[dict[str, int]]:
-        """Place, presentation and content of every element that may hold article text."""
+        """Place, presentation and content of every block that may hold article text.
+        A word in bold that all pages share is no branch of the template."""
         n = len(self.parent)
         shown, said = [0] * n, [0] * n
         for element, text in self.pieces:
@@ -132,7 +132,7 @@ class Page:
         return [
             {"place": signed(self.place[e]), "shown": signed(shown[e]), "said": signed(said[e])}
             for e in range(1, n)
-            if said[e] and not self.other[e]
+            if said[e] and not self.inline[e] and not self.other[e]
         ]
 
     def text(self, unimportant: set[int]) -> str:

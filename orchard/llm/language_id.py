@@ -37,7 +37,8 @@ FAMILIES = {
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 
 UNKNOWN = "und"
-DIMENSIONS = 2048
+HASH_BITS = 11
+DIMENSIONS = 1 << HASH_BITS
 #: About so many labelled documents per language are drawn to fit the classifiers.
 SAMPLE_PER_LANGUAGE = 400
 
@@ -53,7 +54,7 @@ def trigram_vector(text: str) -> np.ndarray:
     if len(data) < 3:
         return np.zeros(DIMENSIONS)
     codes = (data[:-2] << np.uint32(16) | data[1:-1] << np.uint32(8) | data[2:]) * np.uint32(2654435761)
-    counts = np.bincount((codes >> np.uint32(21)).astype(np.int64), minlength=DIMENSIONS)
+    counts = np.bincount((codes >> np.uint32(32 - HASH_BITS)).astype(np.int64), minlength=DIMENSIONS)
     return np.sqrt(counts / len(codes))
 
 

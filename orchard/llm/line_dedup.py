@@ -9,17 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orchard.functions import strip_blanks
 from orchard.runtime import new_run_dir, store_table
 from orchard.sources import read_table
 
-BLANKS = " \t\n\x0b\f\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def line_key(line: Column) -> Column:
     """The comparison key of a line. ``lower`` equals the A-Z rule on pure
     ASCII and is faster than ``translate``, which handles all other lines."""
-    bare = F.btrim(line, F.lit(BLANKS))
+    bare = strip_blanks(line)
     ascii_only = F.octet_length(bare) == F.char_length(bare)
     return F.when(ascii_only, F.lower(bare)).otherwise(F.translate(bare, UPPER, UPPER.lower()))
 

@@ -75,24 +75,21 @@ def spanning_links(fingerprints: np.ndarray, radius: int) -> list[tuple[int, int
     return links
 
 
-def _bucketed(keyed: DataFrame, keys: list[str], radius: int) -> tuple[DataFrame, DataFrame]:
-    """The rows of buckets that are too large, and the links within the others."""
-    sizes = keyed.groupBy(*keys).count().filter("count > 1")
-    shared = keyed.join(sizes, keys)
-    small = shared.filter(F.col("count") <= BUCKET_SIZE) if len(keys) == 2 else shared
+def _shared(keyed: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose bucket holds others too, with its ``count``."""
+    return keyed.join(keyed.groupBy(*keys).count().filter("count > 1"), keys)
+
+
+def _links_within(rows: DataFrame, keys: list[str], radius: int) -> DataFrame:
+    """The spanning links of every bucket."""
+    pair = pa.struct([("a", pa.int64()), ("b", pa.int64())])
 
     def link(buckets: pa.Array) -> pa.Array:
-        return pa.array(
-            [
-                [{"a": a, "b": b} for a, b in spanning_links(np.asarray(bucket.values), radius)]
-                for bucket in buckets
-            ],
-            pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])),
-        )
+        found = (spanning_links(np.asarray(bucket.values), radius) for bucket in buckets)
+        return pa.array([[{"a": a, "b": b} for a, b in links] for links in found], pa.list_(pair))
 
-    found = F.arrow_udf(link, "array<struct<a: bigint, b: bigint>>")
-    links = small.groupBy(*keys).agg(F.collect_list("fp").alias("bucket")).select(F.explode(found("bucket")).alias("link"))
-    return shared.filter(F.col("count") > BUCKET_SIZE).drop("count"), links.select("link.*")
+    links = F.arrow_udf(link, "array<struct<a: bigint, b: bigint>>")
+    return rows.groupBy(*keys).agg(F.collect_list("fp").alias("bucket")).select(F.inline(links("bucket")))
 
 
 def near_links(fingerprints: DataFrame, radius: int) -> DataFrame:
@@ -109,12 +106,15 @@ def near_links(fingerprints: DataFrame, radius: int) -> DataFrame:
             F.array(*[F.struct(F.lit(k).alias(f"{column}_table"), F.col("fp").bitwiseAND(F.lit(m)).alias(column)) for k, m in enumerate(masks)])
         )
 
+    first = ["first_table", "first"]
     keyed = fingerprints.select("fp", tables(covering_masks(radius), "first").alias("key")).select("fp", "key.*")
-    large, links = _bucketed(keyed, ["first_table", "first"], radius)
-    split = large.select("*", tables(covering_masks(radius, seed=1), "second").alias("key")).select(
-        "fp", "first_table", "first", "key.*"
-    )
-    return links.unionByName(_bucketed(split, ["first_table", "first", "second_table", "second"], radius)[1])
+    shared = _shared(keyed, first)
+    links = _links_within(shared.filter(F.col("count") <= BUCKET_SIZE), first, radius)
+
+    both = [*first, "second_table", "second"]
+    large = shared.filter(F.col("count") > BUCKET_SIZE)
+    split = large.select("fp", *first, tables(covering_masks(radius, seed=1), "second").alias("key")).select("fp", *first, "key.*")
+    return links.unionByName(_links_within(_shared(split, both), both, radius))
 
 
 def near_duplicate_groups(

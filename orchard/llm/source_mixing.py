@@ -17,10 +17,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orchard.functions import strip_blanks
 from orchard.runtime import new_run_dir, store_table
 from orchard.sources import read_table
 
-BLANKS = " \t\n\x0b\f\r"
 WORD_FEATURES = 1 << 16
 #: About so many labelled documents are drawn to fit the classifier.
 MAX_LABELLED = 10_000
@@ -34,7 +34,7 @@ TARGETS = {"clean": 0.95, "poor": 0.04, "toxic": 0.01}
 
 def words_of(text: Column) -> Column:
     """The words of a text; none for a null or blank one."""
-    bare = F.btrim(F.coalesce(text, F.lit("")), F.lit(BLANKS))
+    bare = strip_blanks(F.coalesce(text, F.lit("")))
     return F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, r"[\x20\x09-\x0D]+"))
 
 

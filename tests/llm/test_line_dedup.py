@@ -1,7 +1,8 @@
 from collections import Counter, defaultdict
 
-from orchard.llm.line_dedup import BLANKS, drop_shared_lines
+from orchard.llm.line_dedup import drop_shared_lines
 
+BLANKS = " \t\n\x0b\f\r"
 LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 
 
