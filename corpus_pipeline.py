@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orchard.functions import strip_blanks
 from orchard.llm import byte_bpe, line_dedup, repetition, simhash, source_mixing
 from orchard.runtime import new_run_dir, store_table
 from orchard.sources import read_table
@@ -21,7 +22,7 @@ def reject_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that many share; one of which nothing is left goes."""
     text = F.col("line_dedup.kept_text")
-    clean = line_dedup.drop_shared_lines(docs).withColumn("text", text).filter(F.btrim("text", F.lit(line_dedup.BLANKS)) != "")
+    clean = line_dedup.drop_shared_lines(docs).withColumn("text", text).filter(strip_blanks("text") != "")
     return clean.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
