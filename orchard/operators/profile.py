@@ -42,10 +42,14 @@ def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:
             F.percentile_approx(x, near, accuracy).alias(f"near{i}"),
         ]
     wide = df.agg(*aggs).first()
-    brackets = {
-        (i, q): (wide[f"near{i}"][2 * q], wide[f"near{i}"][2 * q + 1])
-        for i in range(len(columns)) if wide[f"n{i}"] for q in range(len(QUARTILES))
-    }
+
+    def bracket(i: int, q: int) -> tuple[float, float]:
+        # Among few values, the sketch's distance may be less than one place.
+        if wide[f"n{i}"] <= accuracy:
+            return wide[f"min{i}"], wide[f"max{i}"]
+        return wide[f"near{i}"][2 * q], wide[f"near{i}"][2 * q + 1]
+
+    brackets = {(i, q): bracket(i, q) for i in range(len(columns)) if wide[f"n{i}"] for q in range(len(QUARTILES))}
 
     def within(i: int, q: int) -> Column:
         return F.col(columns[i]).cast("double").between(*brackets[i, q])
