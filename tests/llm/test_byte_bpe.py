@@ -14,7 +14,7 @@ def ranks(spark):
     return read_ranks(spark, default_vocabulary())
 
 
-def test_ids_equal_the_reference_encoder_and_decode_exactly(spark, ranks, odd_documents):
+def test_ids_equal_those_of_tiktoken_and_decode_exactly(spark, ranks, odd_documents):
     encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = [text for _, text, _ in odd_documents[0]]
     texts += ["<|endoftext|> it's  \n\n x　y", "日本語 🙂🙂 \x00 ▁a", "a" * 5000, "Ā Ǣ ǿ", "1234567890 ½²"]
