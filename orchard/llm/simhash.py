@@ -68,7 +68,8 @@ def spanning_links(fingerprints: np.ndarray, radius: int) -> list[tuple[int, int
         reached, rest = [rest[0]], rest[1:]
         while reached and len(rest):
             one = reached.pop()
-            near = np.bitwise_count(rest ^ one) <= radius
+            # Unsigned, because bitwise_count takes the absolute value of signed numbers.
+            near = np.bitwise_count((rest ^ one).view(np.uint64)) <= radius
             found, rest = rest[near], rest[~near]
             links += [(int(one), int(x)) for x in found]
             reached += list(found)

@@ -36,6 +36,12 @@ def test_any_three_bits_leave_a_mask():
             assert any(not mask & sum(1 << b for b in bits) for mask in masks)
 
 
+def test_sign_bit_counts_as_one_bit():
+    for low, linked in ((0, True), (1, True), (3, True), (7, False), (1 << 62, True), (-1 << 62 & (1 << 63) - 1, True)):
+        pair = np.array([5, 5 ^ low ^ -(1 << 63)], np.int64)
+        assert bool(simhash.spanning_links(pair, 3)) == linked
+
+
 def near_copies(rows):
     """Copies of a document, each with one word more changed than the last."""
     words = max((text for _, text, _ in rows[:120]), key=len).split()
