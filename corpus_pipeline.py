@@ -33,9 +33,10 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose rate towards the target weights rounds to one. No document
-    is repeated, and rounding keeps chance from dropping a clean one."""
+    is repeated, and rounding keeps chance from dropping a clean one. Clean text sets
+    the size of the mix, so it stays even where there is hardly any other."""
     labelled = source_mixing.label_domains(read_table(spark, sf_dir, "labels"))
-    rates = source_mixing.mix_to_targets(docs, labelled, source_mixing.TARGETS, max_rate=1.0)
+    rates = source_mixing.mix_to_targets(docs, labelled, source_mixing.TARGETS, max_rate=1.0, whole="clean")
     chosen = rates.filter("rate >= 0.5").select(F.col("doc_id").alias("id"), "version").distinct()
     same = docs["doc_id"].eqNullSafe(chosen["id"]) & (F.xxhash64(docs["text"]) == chosen["version"])
     return docs.join(chosen, same, "left_semi")

@@ -102,6 +102,7 @@ def mix_to_targets(
     max_rate: float | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
+    whole: str | None = None,
 ) -> DataFrame:
     """Per input row its id, ``version`` (a hash of the text), ``n_tokens`` (words),
     ``membership`` (probability per domain, a map) and ``rate``, how often the
@@ -109,8 +110,10 @@ def mix_to_targets(
 
     ``labelled`` has the id and a ``domain``; ``targets`` has the weight of each
     domain, 0 for any other. Expected tokens are to add up to ``total_tokens``; by
-    default to the most that needs no domain to be repeated on average. A domain
-    that no labelled document has cannot be reached and is left out. Without any
+    default to the most that needs no domain to be repeated on average. With the name
+    of a domain in ``whole``, they add up to what lets that domain appear once, however
+    scarce the others are. A domain asked for more than ``max_rate`` allows gives all
+    that it can, at no cost to the others. A domain that no labelled document has cannot be reached and is left out. Without any
     labelled document every rate is 1. A null text has no tokens. Repeated rows and
     rows without an id get rates like any other. Further columns are ignored and an
     empty table gives an empty result.
@@ -132,8 +135,13 @@ def mix_to_targets(
     weights = np.array([float(targets.get(d, 0.0)) for d in domains])
     if weights.sum() > 0 and shares.sum() > 0:
         weights = weights / weights.sum()
-        most = min(s / w for s, w in zip(shares, weights) if w > 0)
-        rate = _fitted_rate(shares, table, weights * (most if total_tokens is None else total_tokens), max_rate)
+        most = {d: s / w for d, s, w in zip(domains, shares, weights) if w > 0}
+        if total_tokens is None:
+            total_tokens = most.get(whole, min(most.values()))
+        wanted = weights * total_tokens
+        if max_rate is not None:
+            wanted = np.minimum(wanted, shares * max_rate)
+        rate = _fitted_rate(shares, table, wanted, max_rate)
     named = F.map_from_arrays(F.array(*map(F.lit, domains)).cast("array<string>"), F.col("membership"))
     return table.select(id_col, "version", "n_tokens", named.alias("membership"), rate.alias("rate"))
 
