@@ -4,8 +4,9 @@ Pages of one host share a template. Merging their document trees shows, for ever
 place in the template, how much pages differ there, in the elements that they put
 there (presentation) and in the words (content). Both are measured as normalised
 entropies: a place where every page says the same has importance 0, one where every
-page differs has importance 1. Branches of low importance are cut from each page, as
-are elements whose tag, role or class says that they are no article text."""
+page differs has importance 1. Branches of low importance are cut from each page. Tags,
+roles and classes also mark what is no article text, but layouts are named after their
+parts too ("no-sidebar"), so a mark never cuts an element that holds the article."""
 
 from __future__ import annotations
 
@@ -29,8 +30,10 @@ MIN_PAGES = 8
 MAIN_TAGS = {"article", "main"}
 #: Elements that never hold article text.
 OTHER_TAGS = set(
-    "head title nav header footer aside form button select textarea dialog menu iframe object svg canvas audio video".split()
+    "head title nav footer aside button select textarea dialog menu iframe object svg canvas audio video".split()
 )
+#: Elements that seldom hold it, though some sites put a whole page in a form.
+MARKED_TAGS = {"header", "form"}
 #: Words in a class, id or role that mark menus, notices, adverts, comments and the like.
 OTHER_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent "
@@ -38,6 +41,10 @@ OTHER_WORDS = set(
     "header footer contentinfo complementary search login signup newsletter subscribe subscription share sharing "
     "social related recommended comment comments respond reply replies disqus popup modal dialog hidden".split()
 )
+#: Those of them that mark what readers wrote, which may be longer than the article.
+READER_WORDS = set("comment comments respond reply replies disqus".split())
+#: How much more text than the rest such an element needs to count as the article.
+READER_FACTOR = 4
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp "
@@ -63,22 +70,31 @@ def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass"))
 
 
+def _signed(x: int) -> int:
+    return (x & (1 << 64) - 1) - (1 << 63)
+
+
 @lru_cache(maxsize=10_000)
-def _kind(tag: str, attributes: str) -> tuple[str, bool]:
-    """How an element is named within its parent, and whether it is no article text."""
+def _kind(tag: str, attributes: str) -> tuple[str, int]:
+    """How an element is named within its parent, and its mark: 0 for none, else how
+    much more text than the rest it needs to count as the article."""
     words = _WORD.findall(" ".join("".join(m) for m in _NAMES.findall(attributes)).lower())
-    return ".".join([tag, *sorted(set(words))]), tag in OTHER_TAGS or not OTHER_WORDS.isdisjoint(words)
+    marked = tag not in ("html", "body") and (tag in MARKED_TAGS or not OTHER_WORDS.isdisjoint(words))
+    mark = (1 if READER_WORDS.isdisjoint(words) else READER_FACTOR) if marked else 0
+    return ".".join([tag, *sorted(set(words))]), mark
 
 
 class Page:
     """The elements of one page in page order, and its text pieces.
 
     ``parent``, ``place`` (a hash of the names from the root down), ``inline``,
-    ``main`` and ``other`` have an entry per element; ``pieces`` holds element and text, where
+    ``article`` (its tag is one for articles), ``other`` (it or one around it never holds
+    article text) and ``mark`` have an entry per element; ``pieces`` holds element and text, where
     the text ``None`` is a block boundary."""
 
     def __init__(self, source: str):
-        self.parent, self.place, self.inline, self.main, self.other = [-1], [0], [False], [False], [False]
+        self.parent, self.place, self.inline = [-1], [0], [False]
+        self.article, self.other, self.mark = [False], [False], [0]
         self.pieces: list[tuple[int, str | None]] = []
         stack, at = [("", 0)], 0
         for found in _MARKUP.finditer(source):
@@ -100,12 +116,13 @@ class Page:
             self.pieces.append((stack[-1][1], source[at:]))
 
     def _open(self, parent: int, tag: str, attributes: str) -> int:
-        name, other = _kind(tag, attributes if "=" in attributes else "")
+        name, mark = _kind(tag, attributes if "=" in attributes else "")
         self.parent.append(parent)
         self.place.append(_hash(f"{self.place[parent]}>{name}"))
         self.inline.append(tag in INLINE_TAGS)
-        self.other.append(other or self.other[parent])
-        self.main.append(self.main[parent] or tag in MAIN_TAGS and not self.other[-1])
+        self.other.append(tag in OTHER_TAGS or self.other[parent])
+        self.article.append(tag in MAIN_TAGS)
+        self.mark.append(mark)
         return len(self.parent) - 1
 
     @staticmethod
@@ -128,26 +145,57 @@ class Page:
         for element in range(n - 1, 0, -1):
             shown[self.parent[element]] += self.place[element] + 3 * shown[element]
             said[self.parent[element]] += said[element]
-        signed = lambda x: (x & (1 << 64) - 1) - (1 << 63)
         return [
-            {"place": signed(self.place[e]), "shown": signed(shown[e]), "said": signed(said[e])}
+            {"place": _signed(self.place[e]), "shown": _signed(shown[e]), "said": _signed(said[e])}
             for e in range(1, n)
             if said[e] and not self.inline[e] and not self.other[e]
         ]
 
-    def text(self, unimportant: set[int]) -> str:
-        """The article: text of blocks in page order, without unimportant branches.
+    def _judged(self, marked: set[int], unimportant: set[int]) -> tuple[list[bool], list[bool], list[bool]]:
+        """Per element whether it is in the main part, which is the whole page where no
+        tag names one, in an unimportant branch, and in a marked or other element.
         Elements around the main part are no branches of it."""
-        only_main = any(self.main)
-        cut = list(self.other)
-        for element in range(1, len(cut)):
-            inside = self.main[self.parent[element]] or not only_main and self.parent[element] > 0
-            low = inside and (self.place[element] & (1 << 64) - 1) - (1 << 63) in unimportant
-            cut[element] = cut[element] or cut[self.parent[element]] or low
+        n = len(self.parent)
+        main, low, off = [False] * n, [False] * n, [False] * n
+        for e in range(1, n):
+            parent = self.parent[e]
+            off[e] = off[parent] or self.other[e] or e in marked
+            main[e] = main[parent] or self.article[e] and not off[e]
+        only_main = any(main)
+        for e in range(1, n):
+            parent = self.parent[e]
+            inside = main[parent] or not only_main and parent > 0
+            low[e] = low[parent] or inside and _signed(self.place[e]) in unimportant
+        return [m or not only_main for m in main], low, off
+
+    def _article_holders(self, main: list[bool], low: list[bool]) -> set[int]:
+        """The marked elements around most of the text that the style tree leaves in
+        the main part. Text counts for the innermost marked element around it."""
+        nearest = [0] * len(self.parent)
+        for e in range(1, len(nearest)):
+            nearest[e] = e if self.mark[e] else nearest[self.parent[e]]
+        sizes = {0: 0.0}
+        for e, text in self.pieces:
+            if text and main[e] and not low[e] and not self.other[e]:
+                sizes[nearest[e]] = sizes.get(nearest[e], 0.0) + len(text.strip()) / (self.mark[nearest[e]] or 1)
+        holders, e = set(), max(sizes, key=sizes.get)
+        while e > 0:
+            holders.add(e)
+            e = self.parent[e]
+        return holders
+
+    def text(self, unimportant: set[int]) -> str:
+        """The article: text of the main part in page order, without unimportant
+        branches and without marked elements that do not hold the article."""
+        marked = {e for e, mark in enumerate(self.mark) if mark}
+        main, low, off = self._judged(marked, unimportant)
+        holders = marked & self._article_holders(main, low) if marked else marked
+        if holders:
+            main, low, off = self._judged(marked - holders, unimportant)
         kept = [
             " " if text is None else html.unescape(text)
-            for element, text in self.pieces
-            if text is None or not cut[element] and (self.main[element] or not only_main)
+            for e, text in self.pieces
+            if text is None or main[e] and not low[e] and not off[e]
         ]
         return " ".join("".join(kept).split())
 

@@ -1,4 +1,4 @@
-from orchard.llm.html_text import MIN_PAGES, extract_main_text
+from orchard.llm.html_text import MIN_PAGES, Page, extract_main_text
 
 #: Pages made up for the test: one site whose template has a box that no tag or class gives away.
 TEMPLATE = (
@@ -38,5 +38,21 @@ def test_pages_without_an_article_element(spark):
     assert texts(spark, [(1, None, html, None), (2, None, "<div>" * 3000 + "deep", None)]) == {1: "abc x y z &am end", 2: "deep"}
 
 
+def test_layout_classes_do_not_empty_a_page():
+    """Made-up pages whose layout is named after a part that it has or lacks."""
+    side = '<div class="sidebar">Latest news</div><div id="comments"><p>I agree with all of it</p></div>'
+    for page in (
+        f'<body class="right-sidebar"><div><p>The whole story</div>{side}',
+        f'<body><div class="content no-sidebar"><h1>The</h1><p>whole story of a day</div>{side}',
+        f'<body><main><div class="content no-sidebar"><p>The whole story of a day{side}</div></main>',
+        f'<body><form id="page"><div class="has-header"><article>The whole story of a day</article>{side}</div></form>',
+    ):
+        assert Page(page).text(set()).removesuffix(" of a day") == "The whole story"
+
+
+def test_marked_elements_are_part_of_the_style_tree():
+    assert len(Page('<body class="no-sidebar"><div class="no-menu"><p>text').places()) == 3
+
+
 def test_no_pages(spark):
     assert texts(spark, []) == {}
