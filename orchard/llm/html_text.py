@@ -23,6 +23,7 @@ from orchard.runtime import new_run_dir, store_table
 from orchard.sources import read_table
 
 #: A place counts as boilerplate below this importance, once so many pages show it.
+#: On fewer pages, but two at least, all of them must show the same there.
 MIN_IMPORTANCE = 0.1
 MIN_PAGES = 8
 
@@ -221,7 +222,8 @@ def unimportant_places(pages: DataFrame, url_col: str = "url", html_col: str = "
 
     Pages of a host that say the same are merged into one first, so that copies of
     an article do not look like a template. Importance is the larger of the two
-    entropies over all elements at a place, each divided by its largest value."""
+    entropies over all elements at a place, each divided by its largest value. Where
+    fewer than ``MIN_PAGES`` pages show a place, it counts only if all say the same."""
     measure = F.arrow_udf(_places, "array<struct<place: bigint, shown: bigint, said: bigint>>")
     elements = (
         pages.select(host_of(F.col(url_col)).alias("host"), measure(F.col(html_col)).alias("elements"))
@@ -234,12 +236,14 @@ def unimportant_places(pages: DataFrame, url_col: str = "url", html_col: str = "
     counts = elements.select("host", "place", views).groupBy("host", "place", "view", "value").count()
     n, n_log_n = F.sum("count"), F.sum(F.col("count") * F.log("count"))
     entropy = F.try_divide(F.log(n) - n_log_n / n, F.log(n))
-    entropies = counts.groupBy("host", "place", "view").agg(n.alias("n"), entropy.alias("entropy"))
+    entropies = counts.groupBy("host", "place", "view").agg(
+        n.alias("n"), entropy.alias("entropy"), F.count("*").alias("variants")
+    )
     return (
-        entropies.filter(F.col("n") >= MIN_PAGES)
+        entropies.filter("n > 1")
         .groupBy("host", "place")
-        .agg(F.max("entropy").alias("importance"))
-        .filter(F.col("importance") < MIN_IMPORTANCE)
+        .agg(F.max("entropy").alias("importance"), F.max("n").alias("n"), F.max("variants").alias("variants"))
+        .filter((F.col("importance") < MIN_IMPORTANCE) & ((F.col("n") >= MIN_PAGES) | (F.col("variants") == 1)))
         .groupBy("host")
         .agg(F.collect_list("place").alias("unimportant"))
     )

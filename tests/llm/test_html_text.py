@@ -38,6 +38,11 @@ def test_pages_without_an_article_element(spark):
     assert texts(spark, [(1, None, html, None), (2, None, "<div>" * 3000 + "deep", None)]) == {1: "abc x y z &am end", 2: "deep"}
 
 
+def test_template_of_a_small_site_is_cut(spark):
+    found = texts(spark, [(k, "https://few.example/", TEMPLATE.format(k=k, year=1900), None) for k in (1, 2)])
+    assert found[1] == "Title 1 Text number 1 & more last line 1 <b>"
+
+
 def test_layout_classes_do_not_empty_a_page():
     """Made-up pages whose layout is named after a part that it has or lacks."""
     side = '<div class="sidebar">Latest news</div><div id="comments"><p>I agree with all of it</p></div>'
