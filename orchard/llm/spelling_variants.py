@@ -17,7 +17,7 @@ from orchard.llm.line_dedup import UPPER
 from orchard.runtime import new_run_dir, store_table
 
 #: Letters of a word: A-Z, a-z and U+00C0 to U+00FF.
-LETTERS = "[A-Za-zÀ-ÿ]+"
+LETTERS = "[A-Za-z\u00c0-\u00ff]+"
 #: Words that one side of a tile holds on average.
 BLOCK = 512
 #: Code points that one comparison holds at a time.

@@ -36,7 +36,7 @@ LAYOUT = {
 }
 #: White space as tokenizers define it, which ends the text before it: no token goes on
 #: from other characters into white space. Texts are encoded in such pieces, each once.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
 #: Characters of pieces that a task remembers before it starts afresh.
 _REMEMBERED = 1 << 25

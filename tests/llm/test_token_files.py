@@ -27,8 +27,8 @@ def plain(definition):
 
 # Made up: runs of different blanks, separators that are no blanks, and control strings.
 ODD_TEXTS = [
-    "a  b\n\n c \n  d\t\te", "x\x1cy \x1c z", "!\x1f! \x85!\x85 !", "a\xa0 b c　   d", "a​ b᠎ c",
-    " <|endoftext|>  <|endoftext|>\n", "it's  'sit'll ​ b", "﻿a", "é" * 3000, "  ", "\r\n \r\n", "1 234,5  6e7",
+    "a  b\n\n c \n  d\t\te", "x\x1cy \x1c z", "!\x1f! \x85!\x85 !", "a\xa0 b c\u2003\u3000\u202f   d", "a\u200b b\u180e c", "\u1680 \u1680a\u2028\u205f b",
+    " <|endoftext|>  <|endoftext|>\n", "it's  'sit'll \u200b b", "\ufeffa", "é" * 3000, "  ", "\r\n \r\n", "1 234,5  6e7",
     "日本語 テキスト。 12", "\U0001f600  \U0001f600",
 ]
 
