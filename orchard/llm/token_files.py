@@ -12,6 +12,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,35 +35,50 @@ LAYOUT = {
     "parquet.enable.dictionary#ids.list.element": "true",
     "parquet.dictionary.page.size": str(2 << 20),
 }
-#: White space as tokenizers define it, which ends the text before it: no token goes on
-#: from other characters into white space. Texts are encoded in such pieces, each once.
+#: White space as tokenizers define it. No token goes on from other characters into white
+#: space, or from a letter or digit into these marks, so a text can be cut there.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
-#: Characters of pieces that a task remembers before it starts afresh.
+_PIECES = re.compile(f"[{_SPACE}]*+[^\\W_]++(?=[{_SPACE}.,:;!?])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
+#: Bytes, roughly, of the pieces that a task remembers before it forgets those not met since.
 _REMEMBERED = 1 << 25
 #: Tokens after which a task hands on what it has.
-_TOKENS_PER_BATCH = 1 << 22
+_TOKENS_PER_BATCH = 1 << 20
 
 
 class PieceEncoder:
-    """A tokenizer that remembers the ids of pieces between white space."""
+    """A tokenizer that encodes texts in pieces and remembers the ids of those it met."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
         self.size = 0
 
+    def _learn(self, pieces: set[str]) -> None:
+        if self.size > _REMEMBERED:
+            self.known, self.before, self.size = {}, self.known, 0
+        unknown = []
+        for piece in pieces:
+            ids = self.before.get(piece)
+            if ids is None:
+                unknown.append(piece)
+            else:
+                self.known[piece] = ids
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)]
+        ids, start = np.fromiter(chain.from_iterable(encoded), "<u4").tobytes(), 0
+        for piece, own in zip(unknown, encoded):
+            self.known[piece] = ids[start : start + 4 * len(own)]
+            start += 4 * len(own)
+        self.size += sum(map(len, pieces)) + 100 * len(pieces)
+
     def encode(self, text: str) -> bytes:
         """The ids of a text as 32-bit integers; special tokens are ordinary text."""
         pieces = _PIECES(text)
-        new = [piece for piece in set(pieces) if piece not in self.known]
+        distinct = set(pieces)
+        new = distinct.difference(self.known)
         if new:
-            if self.size > _REMEMBERED:
-                self.known, self.size, new = {}, 0, list(set(pieces))
-            encoded = self.tokenizer.encode_batch(new, add_special_tokens=False)
-            self.known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(new, encoded))
-            self.size += sum(map(len, new))
+            self._learn(new if self.size <= _REMEMBERED else distinct)
         return b"".join(map(self.known.__getitem__, pieces))
 
 
