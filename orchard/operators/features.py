@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orchard.operators import ranking
+
 
 def _unpivot(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     return df.select(
@@ -26,11 +28,11 @@ def _unpivot(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
 def category_index(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, value, n, idx) for every distinct value of every listed
     column; idx is 0-based by n descending, then value ascending. Counting
-    is one grouped aggregate; ranking runs per column over its distinct
-    values only."""
+    is one grouped aggregate; ranking its result takes as many tasks as the
+    columns have distinct values for."""
     counts = _unpivot(df, [], columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    order = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc())
-    return counts.withColumn("idx", (F.row_number().over(order) - 1).cast("int"))
+    ranked = ranking.rank_within(counts, "column_name", [F.col("n").desc(), F.col("value").asc()], "idx")
+    return ranked.withColumn("idx", (F.col("idx") - 1).cast("int"))
 
 
 def one_hot_slots(df: DataFrame, key: str, columns: list[str], index: DataFrame) -> DataFrame:

@@ -22,6 +22,19 @@ def top_rows(df: DataFrame, n: int, order: list[Column], rank_col: str = "rank")
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def rank_within(df: DataFrame, group: str, order: list[Column], rank_col: str = "rank") -> DataFrame:
+    """Number the rows of every group 1..N in a total order, over as many tasks as the
+    rows need: all rows are ranked together, group by group, less the rows of earlier
+    groups. Groups of NULL come first."""
+    ranked = rank_all(df, [F.col(group).asc(), *order], rank_col)
+    earlier = ranked.groupBy(F.col(group).alias("_group")).agg((F.min(rank_col) - 1).alias("_earlier"))
+    return (
+        ranked.join(earlier, F.col(group).eqNullSafe(F.col("_group")))
+        .withColumn(rank_col, F.col(rank_col) - F.col("_earlier"))
+        .drop("_group", "_earlier")
+    )
+
+
 def rank_all(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Number all rows 1..N in a total order (``order`` must end in a key)."""
     ordered = store_table(

@@ -102,6 +102,17 @@ SELECT user_id, count(*) AS n_ratings, avg(rating) AS mean_rating,
 FROM events GROUP BY user_id
 """
 
+RATER_RETENTION = """
+WITH months AS (SELECT DISTINCT user_id, CAST(date_trunc('month', rated_at) AS DATE) AS month
+                FROM film_ratings WHERE rating BETWEEN 0.5 AND 5.0),
+cohorts AS (SELECT user_id, min(month) AS cohort_month FROM months GROUP BY user_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month),
+active AS (SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, count(*) AS n_active
+           FROM months JOIN cohorts USING (user_id) GROUP BY ALL)
+SELECT cohort_month, months_since, n_active, cohort_size, n_active / cohort_size AS retention
+FROM active JOIN sizes USING (cohort_month)
+"""
+
 FILM_CATALOG = f"""
 SELECT film_id, {_strip('title')} AS title,
        CAST(NULLIF(regexp_extract({_strip('title')}, '\\((\\d{{4}})\\)$', 1), '') AS INTEGER) AS year,
@@ -134,6 +145,20 @@ FROM ranked r JOIN artists a ON a.artist_id = r.artist_id
 WHERE r.rank <= 10
 """
 
+SIMILAR_ARTISTS = f"""
+WITH {PLAYS_CTE},
+listeners AS (SELECT artist_id, count(*) AS n FROM clean_plays GROUP BY artist_id),
+shared AS (SELECT a.artist_id, b.artist_id AS similar_artist_id, count(*) AS n_shared
+           FROM clean_plays a JOIN clean_plays b ON a.user_id = b.user_id AND a.artist_id <> b.artist_id GROUP BY ALL),
+scored AS (SELECT s.*, n_shared / (l.n + o.n - n_shared) AS similarity
+           FROM shared s JOIN listeners l USING (artist_id) JOIN listeners o ON o.artist_id = similar_artist_id),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY artist_id ORDER BY similarity DESC, similar_artist_id) AS INTEGER) AS rank
+           FROM scored)
+SELECT r.artist_id, r.rank, r.similar_artist_id, {_strip('a.name')} AS similar_name, r.n_shared, r.similarity
+FROM ranked r JOIN artists a ON a.artist_id = r.similar_artist_id
+WHERE r.rank <= 10
+"""
+
 USER_LISTENING_HISTORY = f"""
 WITH {PLAYS_CTE},
 mine AS (SELECT * FROM clean_plays WHERE user_id = (SELECT min(user_id) FROM clean_plays))

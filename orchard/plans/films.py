@@ -3,6 +3,8 @@ explicit-feedback recommendations."""
 
 from __future__ import annotations
 
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,6 +135,21 @@ def user_rating_activity(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+def rater_retention_by_cohort(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Users by the month of their first rating, and the share of them that rates again in
+    each later month. A user's months are a short set, however many ratings it has."""
+    month = F.trunc(F.col("rated_at").cast("timestamp_ntz").cast("date"), "month")
+    rated = raw_ratings(spark, table_dir).where(F.col("rating").between(0.5, 5.0))
+    months = rated.groupBy("user_id").agg(F.collect_set(month).alias("months"))
+    active = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    counts = active.groupBy("cohort_month", since).agg(F.count("*").alias("n_active"))
+    cohorts = counts.where("months_since = 0").select("cohort_month", F.col("n_active").alias("cohort_size"))
+    return counts.join(cohorts, "cohort_month").select(
+        "cohort_month", "months_since", "n_active", "cohort_size", (F.col("n_active") / F.col("cohort_size")).alias("retention")
+    )
+
+
 def approx_film_rating_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per film: exact count and approximate quartiles (rank error 1e-4·n)."""
     q = approx.approx_quantiles_by_key(clean_ratings(spark, table_dir), ["film_id"], "rating", [0.25, 0.5, 0.75])
@@ -261,3 +278,28 @@ def recommend_films(spark: SparkSession, table_dir: str) -> DataFrame:
     recommend.top_users_for_all_items(model, 3).write.mode("overwrite").parquet(f"{run}/top_users_per_film")
     recs = recommend.top_items_for_all_users(model, 3).select("user_id", "rank", "film_id", "score")
     return store_table(recs, f"{run}/recommendations")
+
+
+# Search grid of the explicit model: factors × regularisation.
+GRID_RANK = [5, 10, 20]
+GRID_REG = [0.01, 0.1, 1.0]
+FOLD_SEED = 7
+
+
+def tune_film_recommender(spark: SparkSession, table_dir: str, parallelism: int = 4) -> DataFrame:
+    """3-fold cross-validation of the explicit model over the 9-point grid, on folds that a
+    seeded hash of (user, film) decides. Stores the grid and the best setting (ties: fewer
+    factors, then less regularisation) refitted on all ratings."""
+    ratings = split.assign_folds(stored_ratings(spark, table_dir), ["user_id", "film_id"], 3, FOLD_SEED)
+    estimator = recommend.with_blocks(recommend.als("user_id", "film_id", "rating", max_iter=MAX_ITER, seed=SEED), ratings)
+    grid = ParamGridBuilder().addGrid(estimator.rank, GRID_RANK).addGrid(estimator.regParam, GRID_REG).build()
+    search = CrossValidator(
+        estimator=estimator, estimatorParamMaps=grid, numFolds=3, foldCol="fold", parallelism=parallelism,
+        evaluator=RegressionEvaluator(labelCol="rating", predictionCol="prediction", metricName="rmse"),
+    ).fit(ratings)
+    run = new_run_dir(spark, "tune_film_recommender")
+    search.bestModel.write().save(f"{run}/best_model")
+    rows = [(p[estimator.rank], p[estimator.regParam], float(rmse)) for p, rmse in zip(grid, search.avgMetrics)]
+    best = min(rows, key=lambda r: (r[2], r[0], r[1]))
+    table = spark.createDataFrame([(*r, r == best) for r in rows], "rank int, reg_param double, avg_rmse double, is_best boolean")
+    return store_table(table, f"{run}/grid")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.functions.cleaning import strip_blanks
-from orchard.operators import ingest, profile, ranking, recommend, split
+from orchard.operators import ingest, overlap, profile, ranking, recommend, split
 from orchard.runtime import new_run_dir, store_table
 from orchard.sources import read_table
 
@@ -59,6 +59,16 @@ def most_played_artists(spark: SparkSession, table_dir: str, n: int = 10) -> Dat
     )
 
 
+def similar_artists(spark: SparkSession, table_dir: str, n: int = 10) -> DataFrame:
+    """For every artist the n others whose listeners overlap most with its own: listeners
+    of both, out of the listeners of either."""
+    similar = overlap.most_similar(stored_plays(spark, table_dir), "user_id", "artist_id", n)
+    catalog = names(spark, table_dir).select(F.col("artist_id").alias("other"), F.col("name").alias("similar_name"))
+    return similar.join(catalog, "other").select(
+        F.col("item").alias("artist_id"), "rank", F.col("other").alias("similar_artist_id"), "similar_name", "n_shared", "similarity"
+    )
+
+
 def _default_user(plays: DataFrame) -> int | None:
     return plays.agg(F.min("user_id")).first()[0]
 
@@ -158,3 +168,16 @@ def recommend_artists(spark: SparkSession, table_dir: str, n: int = 10) -> DataF
         "user_id", "rank", "artist_id", "name", "url", "score"
     )
     return store_table(recs, f"{run}/recommendations")
+
+
+def evaluate_artist_recommendations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Where the held-out artists of :func:`recommend_artists` stand among all artists new
+    to their listener, by the model and by popularity. Stores precision and recall at 10
+    of both."""
+    train, test = split.keyed_split(stored_plays(spark, table_dir), ["user_id", "artist_id"], SEED, 0.2)
+    model, _ = implicit_model(train)
+    run = new_run_dir(spark, "evaluate_artist_recommendations")
+    ranked = store_table(recommend.rank_held_out(model, train, test), f"{run}/held_out_ranks")
+    quality = recommend.precision_and_recall(ranked, "user_id", ["model_rank", "popularity_rank"], 10)
+    quality.write.parquet(f"{run}/precision_and_recall")
+    return ranked.select("user_id", "artist_id", "weight", "n_candidates", "model_rank", "popularity_rank")

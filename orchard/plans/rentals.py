@@ -6,7 +6,8 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.operators import ingest, models, profile, split
@@ -142,3 +143,66 @@ def compare_rental_pca_regression(spark: SparkSession, table_dir: str) -> DataFr
 def rental_pca_actual_vs_predicted(spark: SparkSession, table_dir: str) -> DataFrame:
     """The held-out rental days with their count and the predictions of both models."""
     return _pca_regressions(spark, table_dir, new_run_dir(spark, "rental_pca_actual_vs_predicted"))[1]
+
+
+HELD_OUT_DAYS = 28
+#: Calendar columns with a coefficient per value, and the values they take.
+CALENDAR = {"mnth": range(1, 13), "weekday": range(7), "weathersit": range(1, 5)}
+WEATHER = ["temp", "atemp", "hum", "windspeed"]
+
+
+def _day_features(start: Column, usual: dict[str, float]) -> Column:
+    """What is known of a day before its rentals: date, calendar and weather. A missing
+    reading counts as the ``usual`` one."""
+    marks = [F.coalesce(F.col(c) == v, F.lit(False)).cast("double") for c, values in CALENDAR.items() for v in values]
+    known = {c: F.coalesce(F.nanvl(c, F.lit(None)), F.lit(usual[c])) for c in WEATHER}
+    flags = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in ("holiday", "workingday")]
+    years = F.datediff("dteday", start) / 365.25
+    return array_to_vector(F.array(*marks, *flags, *known.values(), known["temp"] ** 2, years, years * known["temp"]))
+
+
+def forecast_rentals(train: DataFrame, test: DataFrame) -> DataFrame:
+    """``test`` with ``forecast``, the rentals expected of each station and day.
+
+    A station's mean is scaled by one factor per day, which a linear model of date,
+    calendar and weather gives for all stations together. A station without training rows
+    counts as an average one, and without any training rows the forecast is NULL. No count
+    of ``test`` is read. ``train`` is read several times."""
+    means = [F.coalesce(F.avg(F.nanvl(c, F.lit(None))), F.lit(0.0)).alias(c) for c in WEATHER]
+    overall = train.agg(F.avg("cnt").alias("level"), F.min("dteday").alias("start"), *means).first()
+    if overall["level"] is None:
+        return test.withColumn("forecast", F.lit(None).cast("double"))
+    levels = train.groupBy("station_id").agg(F.avg("cnt").alias("level"))
+    features = _day_features(F.lit(overall["start"]), overall.asDict()).alias("features")
+    # Weights turn squared errors of the factor into squared errors of the count.
+    fitting = train.join(levels.where("level > 0"), "station_id").select(
+        features, (F.col("cnt") / F.col("level")).alias("factor"), (F.col("level") ** 2).alias("weight")
+    )
+    placed = test.join(levels, "station_id", "left").withColumn("level", F.coalesce("level", F.lit(overall["level"])))
+    if overall["level"] == 0:
+        return placed.withColumn("forecast", F.col("level")).drop("level")
+    model = models.elastic_net(100, 0.001, 0.0, label="factor").setWeightCol("weight").fit(fitting)
+    scored = model.transform(placed.select("*", features))
+    forecast = F.greatest(F.col("level") * F.col("prediction"), F.lit(0.0))
+    return scored.withColumn("forecast", forecast).drop("level", "features", "prediction")
+
+
+def backtest_station_rentals(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Forecast each station's last four weeks from earlier days, beside the mean of the
+    station's earlier rentals on the same weekday. Stores the errors of both."""
+    run = new_run_dir(spark, "backtest_station_rentals")
+    days = store_table(clean_rentals(spark, table_dir), f"{run}/days")
+    first = F.lit(days.agg(F.date_sub(F.max("dteday"), HELD_OUT_DAYS - 1)).first()[0])
+    train, test = days.where(F.col("dteday") < first), days.where(F.col("dteday") >= first)
+    usual = train.groupBy("station_id", "weekday").agg(F.avg("cnt").alias("baseline"))
+    forecast = store_table(
+        forecast_rentals(train, test).join(usual, ["station_id", "weekday"], "left")
+        .select("station_id", "dteday", "cnt", "forecast", "baseline"),
+        f"{run}/forecast",
+    )
+    errors = [
+        regression_errors(forecast.dropna(subset=["forecast", "baseline"]), "cnt", c).withColumn("method", F.lit(c))
+        for c in ("forecast", "baseline")
+    ]
+    errors[0].unionByName(errors[1]).write.parquet(f"{run}/errors")
+    return forecast

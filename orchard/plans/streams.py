@@ -67,7 +67,7 @@ def stream_score_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
     """Fit and store the explicit model on the cleaned ratings, then score
     the ratings feed as a stream with the stored model."""
     run = new_run_dir(spark, "stream_score_ratings")
-    model = film_jobs.explicit_model(film_jobs.clean_ratings(spark, table_dir))
+    model = film_jobs.explicit_model(film_jobs.stored_ratings(spark, table_dir))
     model.write().overwrite().save(f"{run}/model")
     feed = feeds.read_feed(spark, table_path(table_dir, "film_ratings"))
     feeds.score_ratings_stream(feed, f"{run}/model", f"{run}/scored", f"{run}/checkpoint").awaitTermination()

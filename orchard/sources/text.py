@@ -74,7 +74,8 @@ def read_tsv_with_header(spark: SparkSession, path: str, schema: StructType) ->
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line, column ``value``."""
+    """One row per line of UTF-8 text, column ``value``, without the line ending: a line
+    feed, a carriage return, or both. Empty lines are kept, as empty text."""
     return spark.read.text(path)
 
 

@@ -11,10 +11,12 @@ CASES = [
     (films.user_film_history, duckdb_sql.USER_FILM_HISTORY),
     (films.genre_rating_summary, duckdb_sql.GENRE_RATING_SUMMARY),
     (films.user_rating_activity, duckdb_sql.USER_RATING_ACTIVITY),
+    (films.rater_retention_by_cohort, duckdb_sql.RATER_RETENTION),
     (films.ingest_film_ratings, duckdb_sql.LATEST_VALID_RATINGS),
     (films.parse_film_catalog, duckdb_sql.FILM_CATALOG),
     (plays.ingest_artist_plays, duckdb_sql.LATEST_VALID_PLAYS),
     (plays.most_played_artists, duckdb_sql.MOST_PLAYED_ARTISTS),
+    (plays.similar_artists, duckdb_sql.SIMILAR_ARTISTS),
     (plays.user_listening_history, duckdb_sql.USER_LISTENING_HISTORY),
     (plays.play_weight_zscore, duckdb_sql.PLAY_WEIGHT_ZSCORE),
     (cars.ingest_car_listings, duckdb_sql.CLEAN_CAR_LISTINGS),

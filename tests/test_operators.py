@@ -222,6 +222,18 @@ def test_rank_all_numbers_every_row(spark, n):
     assert (expected["rank"].to_numpy() == np.arange(1, n + 1)).all()
 
 
+def test_rank_within_numbers_every_group(spark):
+    """One group holds nearly all rows; another is NULL."""
+    rows = spark.range(50_000).select(
+        "id", F.when(F.col("id") % 1000 == 3, "few").when(F.col("id") % 1000 != 5, "many").alias("g"), (F.col("id") % 7).alias("w")
+    )
+    ranked = ranking.rank_within(rows, "g", [F.col("w").desc(), F.col("id").asc()]).toPandas()
+    assert len(ranked) == 50_000
+    for _, group in ranked.groupby("g", dropna=False):
+        ordered = group.sort_values(["w", "id"], ascending=[False, True])
+        assert (ordered["rank"].to_numpy() == np.arange(1, len(group) + 1)).all()
+
+
 def test_ties_in_recommendations_go_to_the_smaller_id(spark):
     """Users 1 and 2 prefer some items; user 3 was given no weight above 0, so the
     implicit model scores everything 0 for it."""

@@ -2,10 +2,14 @@
 
 import os
 
+from itertools import combinations
+
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
+from orchard.operators import overlap, recommend, split
 from orchard.plans import census, cultivars, films, passengers, plays, rentals, streams
 from orchard.runtime import shared_root
 from orchard.sources import write_lines
@@ -68,9 +72,13 @@ def test_held_out_artists_score_above_unheard_ones(spark, sf_mid):
     assert lists.groupBy("user_id").agg(F.max("rank").alias("n")).where("n > 10").isEmpty()
     (run,) = set(_folders(spark, "recommend_artists")) - before
     held_out = spark.read.parquet(f"{run}/held_out_scores")
-    heard = plays.clean_plays(spark, sf_mid).select("user_id", "artist_id")
-    assert held_out.count() > 0
+    heard = plays.clean_plays(spark, sf_mid)
     assert held_out.join(heard, ["user_id", "artist_id"], "left_anti").isEmpty()
+    model, _ = plays.implicit_model(split.keyed_split(heard, ["user_id", "artist_id"], plays.SEED, 0.2)[0])
+    everyone = heard.select("user_id").distinct().crossJoin(heard.select("artist_id").distinct())
+    unheard = model.transform(everyone.join(heard, ["user_id", "artist_id"], "left_anti"))
+    wins = held_out.join(unheard.select("user_id", F.col("prediction").alias("other")), "user_id")
+    assert wins.agg(F.avg((F.col("prediction") > F.col("other")).cast("double"))).first()[0] > 0.5
 
 
 def _folders(spark, name):
@@ -121,3 +129,103 @@ def test_forest_importance_names_every_slot(spark, sf_mid):
 def test_streamed_ratings_are_scored(spark, sf_small):
     scored = streams.stream_score_ratings(spark, sf_small).toPandas()
     assert len(scored) and np.allclose(scored.error, scored.prediction - scored.rating, atol=1e-5)
+
+
+def test_overlap_splits_long_lists(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "PART_ITEMS", 16)
+    uses = [(0, i) for i in range(200)] + [(u, (u * i * i) % 200) for u in range(1, 30) for i in range(1, 9)]
+    users = {}
+    for u, i in set(uses):
+        users.setdefault(i, set()).add(u)
+    pairs = {(a, b): len(users[a] & users[b]) for a, b in combinations(sorted(users), 2)}
+    frame = spark.createDataFrame(sorted(set(uses)), "user int, item int")
+    assert {(r.item, r.other): r.n_shared for r in overlap.shared_users(frame, "user", "item").collect()} == pairs
+    both = {**pairs, **{(b, a): n for (a, b), n in pairs.items()}}
+    share = {(a, b): n / len(users[a] | users[b]) for (a, b), n in both.items()}
+    for item, rows in overlap.most_similar(frame, "user", "item", 5).toPandas().groupby("item"):
+        best = sorted((b for a, b in share if a == item), key=lambda b: (-share[item, b], b))[:5]
+        assert list(rows.sort_values("rank").other) == best
+
+
+@pytest.fixture(scope="module")
+def tied_model(spark, tmp_path_factory):
+    """A made-up model in which many items have the same factors and some users none."""
+    folder = str(tmp_path_factory.mktemp("tied") / "model")
+    ratings = spark.createDataFrame([(u, i, float(u + i)) for u in range(3) for i in range(3)], "user int, item int, rating float")
+    recommend.fit_als(ratings, recommend.als("user", "item", "rating", rank=2, max_iter=1)).write().save(folder)
+    users = [(u, [float(u % 4), float(u % 3)]) for u in range(60)]
+    items = [(7 * i % 50, [float(i % 2), 1.0]) for i in range(50)]
+    for side, rows in (("userFactors", users), ("itemFactors", items)):
+        spark.createDataFrame(rows, "id int, features array<float>").write.mode("overwrite").parquet(f"{folder}/{side}")
+    return ALSModel.load(folder), dict(users), dict(items)
+
+
+@pytest.mark.parametrize("block", [16_384, 7])
+def test_ties_at_the_cut_go_to_the_smallest_ids(spark, tied_model, monkeypatch, block):
+    monkeypatch.setattr(recommend, "BLOCK_ROWS", block)
+    model, users, items = tied_model
+    found = recommend.top_items_for_all_users(model, 4).toPandas().sort_values(["user", "rank"])
+    for user, rows in found.groupby("user"):
+        best = sorted(items, key=lambda i: (-np.dot(users[user], items[i]), i))[:4]
+        assert list(rows["item"]) == best and list(rows["rank"]) == [1, 2, 3, 4]
+        assert np.allclose(rows.score, [np.dot(users[user], items[i]) for i in best])
+    assert set(found.user) == set(users)
+
+
+@pytest.mark.parametrize("block", [16_384, 7])
+def test_held_out_items_are_ranked_among_new_ones(spark, tied_model, monkeypatch, block):
+    monkeypatch.setattr(recommend, "BLOCK_ROWS", block)
+    model, users, items = tied_model
+    pairs = [(u, i) for u in users for i in items if (u * 31 + i * 17) % 5 == 0]
+    train, held = [p for p in pairs if sum(p) % 4], [p for p in pairs if sum(p) % 4 == 0] + [(0, 999), (999, 0)]
+    frames = (spark.createDataFrame(rows, "user int, item int") for rows in (train, held))
+    found = {(r.user, r.item): tuple(r)[2:] for r in recommend.rank_held_out(model, *frames).collect()}
+    heard = {u: {i for v, i in train if v == u} for u in users}
+    popular = {i: sum(i in own for own in heard.values()) for i in items}
+    assert found.keys() == set(held)
+    for (u, i), ranks in found.items():
+        if 999 in (u, i):
+            assert ranks == (None, None, None)
+            continue
+        new = [j for j in items if j not in heard[u]]
+        by_score = sorted(new, key=lambda j: (-np.dot(users[u], items[j]), j))
+        by_users = sorted(new, key=lambda j: (-popular[j], j))
+        assert ranks == (len(new), by_score.index(i) + 1, by_users.index(i) + 1)
+
+
+def test_artist_recommendations_beat_chance(spark, sf_mid):
+    before = set(_folders(spark, "evaluate_artist_recommendations"))
+    ranked = plays.evaluate_artist_recommendations(spark, sf_mid).toPandas().dropna()
+    assert len(ranked) > 1000 and (ranked.model_rank / ranked.n_candidates).mean() < 0.5
+    (run,) = set(_folders(spark, "evaluate_artist_recommendations")) - before
+    table = {r.ranking: r for r in spark.read.parquet(f"{run}/precision_and_recall").collect()}
+    hits = ranked.assign(hit=ranked.model_rank <= 10).groupby("user_id").hit
+    assert table["model_rank"].precision == pytest.approx((hits.sum() / 10).mean())
+    assert table["model_rank"].recall == pytest.approx(hits.mean().mean())
+
+
+def test_film_recommender_is_tuned(spark, sf_small):
+    before = set(_folders(spark, "tune_film_recommender"))
+    grid = films.tune_film_recommender(spark, sf_small).toPandas()
+    assert len(grid) == 9 and grid.is_best.sum() == 1
+    best = grid[grid.is_best].iloc[0]
+    assert best.avg_rmse == grid.avg_rmse.min() < films.clean_ratings(spark, sf_small).agg(F.stddev("rating")).first()[0]
+    (run,) = set(_folders(spark, "tune_film_recommender")) - before
+    assert ALSModel.load(f"{run}/best_model").rank == best["rank"]
+
+
+def test_forecast_reads_no_later_counts(spark, sf_mid):
+    found = rentals.backtest_station_rentals(spark, sf_mid).toPandas()
+    assert found.forecast.notna().all() and np.isfinite(found.forecast).all()
+    errors = {c: ((found.cnt - found[c]) ** 2).mean() for c in ("forecast", "baseline")}
+    assert errors["forecast"] < errors["baseline"]
+    days = rentals.clean_rentals(spark, sf_mid)
+    train, test = days.where("dteday < '2024-12-04'"), days.where("dteday >= '2024-12-04'")
+    test = test.unionByName(test.limit(1).withColumns({"station_id": F.lit(-1).cast("long"), "hum": F.lit(None).cast("double")}))
+    changed = test.withColumns({"cnt": F.lit(7), "casual": F.lit(3), "registered": F.lit(4)})
+    first, second = (
+        rentals.forecast_rentals(train, rows).select("station_id", "dteday", "forecast").orderBy("station_id", "dteday").collect()
+        for rows in (test, changed)
+    )
+    assert first == second and first[0].station_id == -1 and first[0].forecast > 0
+    assert rentals.forecast_rentals(train.limit(0), test).where("forecast IS NOT NULL").isEmpty()
