@@ -1,100 +1,78 @@
-"""Stored tables updated by merging batches, without a table format.
+"""Stored tables that batches are merged into.
 
-Rows are dealt into buckets by a hash of their key. Version ``n`` of a table is a
-folder ``v=<n>`` with the buckets that changed, and a log that names them; a reader
-takes each bucket from its latest version. A merge therefore reads and writes only
-the buckets that its batch touches. Readers only see versions in the log, so a
-half-written version is never read; repeating a merge writes it anew, and leaves a
-recorded version alone.
-"""
+A table is a plain Parquet folder, partitioned by a hash of the key. A merge reads the
+partitions that its batch touches and replaces them by Spark's dynamic partition
+overwrite, so its cost follows the batch and not the table."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
-#: Buckets of a new table. More of them make merges of small batches cheaper.
-BUCKETS = 64
+from orchard.runtime import new_run_dir
 
+#: Partitions of a table, which stay as many for its whole life. More of them make
+#: merges of small batches cheaper.
+PARTITIONS = 64
+_PARTITION = "key_hash"
 
-def _bucket(keys: list[str], n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
 
+def read_merged(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table under ``path``; empty if nothing was merged into it yet."""
+    return _stored(spark, path, schema).drop(_PARTITION)
 
-def _log(spark: SparkSession, root: str) -> list[tuple[int, int | None, int]]:
-    """Version, bucket and number of buckets, for every bucket written. A version
-    without rows has one entry without a bucket."""
+
+def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    schema = StructType([*schema.fields]).add(_PARTITION, IntegerType())
     try:
-        return sorted(map(tuple, spark.read.parquet(f"{root}/_log").collect()), key=lambda x: x[0])
-    except AnalysisException:
-        return []
-
-
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    return sorted({version for version, _, _ in _log(spark, root)})
-
-
-def read_version(
-    spark: SparkSession, root: str, version: int | None = None, buckets: set[int] | None = None
-) -> DataFrame | None:
-    """The table as of a committed version, by default the latest, or only some of
-    its buckets; None where it has no rows."""
-    log = _log(spark, root)
-    if version is None:
-        version = max((v for v, _, _ in log), default=0)
-    if version not in {v for v, _, _ in log}:
-        return None
-    latest = {bucket: v for v, bucket, _ in log if v <= version and bucket is not None}
-    paths = [f"{root}/v={v}/_bucket={b}" for b, v in latest.items() if buckets is None or b in buckets]
-    return spark.read.parquet(*paths) if paths else None
-
-
-def commit_version(df: DataFrame, root: str, version: int, keys: list[str], n_buckets: int = BUCKETS) -> DataFrame:
-    """Write the rows of whole buckets as ``version``, record it in the log and
-    return the table. A version that the log already has is returned as it is."""
-    spark = df.sparkSession
-    if version not in committed_versions(spark, root):
-        path = f"{root}/v={version}"
-        dealt = df.withColumn("_bucket", _bucket(keys, n_buckets)).repartition("_bucket")
-        dealt.write.mode("overwrite").partitionBy("_bucket").parquet(path)
-        written = [] if df.isEmpty() else [r[0] for r in spark.read.parquet(path).select("_bucket").distinct().collect()]
-        entries = [(version, bucket, n_buckets) for bucket in written or [None]]
-        spark.createDataFrame(entries, "version long, bucket int, n_buckets int").coalesce(1).write.mode("append").parquet(
-            f"{root}/_log"
-        )
-    table = read_version(spark, root, version)
-    return df.limit(0) if table is None else table.select(df.columns)
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def merge_into(
-    root: str,
+    path: str,
     batch: DataFrame,
-    base_version: int,
     merge: Callable[[DataFrame], DataFrame],
     keys: list[str],
+    staging: str | None = None,
 ) -> DataFrame:
-    """Write version ``base_version + 1``, in which the buckets that ``batch``
-    touches are ``merge(bucket ∪ batch)``, and return the table. ``merge`` must be
-    idempotent (a max per key, for example), so merging the same batch twice
-    changes nothing."""
-    spark = batch.sparkSession
-    n_buckets = next((n for _, _, n in _log(spark, root)), BUCKETS)
-    touched = {r[0] for r in batch.select(_bucket(keys, n_buckets)).distinct().collect()}
-    current = read_version(spark, root, base_version, touched) if base_version > 0 else None
-    combined = batch if current is None else current.select(batch.columns).unionByName(batch)
-    return commit_version(merge(combined), root, base_version + 1, keys, n_buckets)
+    """Merge ``batch`` into the table under ``path`` and return the table.
 
+    ``merge`` reduces stored and new rows to one per key. It must not matter to it how
+    often it sees a row (a maximum per key, for example), so merging a batch again
+    changes nothing.
 
-def latest_per_key(keys: list[str], order: list[str], columns: list[str]) -> Callable[[DataFrame], DataFrame]:
-    """A merge keeping, per key, the row with the largest ``order`` tuple."""
-
-    def merge(df: DataFrame) -> DataFrame:
-        best = F.max(F.struct(*[F.col(c) for c in order + [c for c in columns if c not in order and c not in keys]]))
-        return df.groupBy(*keys).agg(best.alias("_b")).select(
-            *keys, *[F.col(f"_b.{c}").alias(c) for c in columns if c not in keys]
-        ).select(*columns)
+    The new partitions are written to the folder ``staging`` first. A merge that was
+    stopped while it replaced partitions is completed by running it again with the same
+    ``staging``, which still holds their rows; afterwards the folder is of no more use.
+    One merge may run at a time, and readers should wait for it.
+    """
+    spark = batch.sparkSession
+    partition = F.pmod(F.xxhash64(*keys), F.lit(PARTITIONS)).cast("int")
+    touched = [r[0] for r in batch.select(partition).distinct().collect()]
+    stored = _stored(spark, path, batch.schema).filter(F.col(_PARTITION).isin(touched)).drop(_PARTITION)
+    staging = staging or new_run_dir(spark, "merge")
+    merge(stored.unionByName(batch)).write.mode("append").parquet(staging)
+    merged = merge(spark.read.schema(batch.schema).parquet(staging)).withColumn(_PARTITION, partition)
+    merged.repartition(_PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        _PARTITION
+    ).parquet(path)
+    return read_merged(spark, path, batch.schema)
+
+
+def latest_per_key(keys: list[str], order: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """A merge that keeps, per key, the row with the largest values in ``order``."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        others = order + [c for c in rows.columns if c not in order and c not in keys]
+        latest = rows.groupBy(*keys).agg(F.max(F.struct(*others)).alias("latest"))
+        return latest.select(*[c if c in keys else F.col(f"latest.{c}") for c in rows.columns])
 
     return merge

@@ -6,12 +6,14 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from orchard.functions.time import utc_instant
 from orchard.operators import ingest, upsert
 
 RATING_KEYS = ["user_id", "film_id"]
-RATING_COLUMNS = ["user_id", "film_id", "rating", "rated_at"]
+RATING_SCHEMA = StructType().add("user_id", "integer").add("film_id", "integer").add("rating", "float").add("rated_at", "timestamp")
+RATING_COLUMNS = RATING_SCHEMA.names
 
 
 def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,11 +49,10 @@ def ingest_ratings_stream(
     """Two queries over the ratings feed.
 
     Invalid rows (checked against the film catalogue, a stream-static join)
-    go to a Parquet quarantine sink. Valid rows are merged into the stored table,
-    one version per micro-batch: the latest rating per (user_id, film_id) stays, a
-    late row older than the stored one changes nothing, and a batch that is
-    replayed after a restart finds its version recorded. No state is kept between
-    batches. The table is read with :func:`latest_ratings`."""
+    go to a Parquet quarantine sink. Valid rows are merged into the stored table:
+    the latest rating per (user_id, film_id) stays, and neither a late row older than
+    the stored one nor a batch replayed after a restart changes anything. No state is
+    kept between batches. The table is read with :func:`latest_ratings`."""
     tagged = ingest.validate_film_ratings(feed.select(*RATING_COLUMNS), films)
     bad = (
         tagged.where(F.col("reason").isNotNull())
@@ -60,11 +61,12 @@ def ingest_ratings_stream(
         .option("checkpointLocation", f"{checkpoint}/quarantine")
         .outputMode("append")
     )
-    merge = upsert.latest_per_key(RATING_KEYS, ["rated_at", "rating"], RATING_COLUMNS)
+    merge = upsert.latest_per_key(RATING_KEYS, ["rated_at", "rating"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         latest = ingest.latest_rating_per_pair(batch).persist()
-        upsert.merge_into(table_root, latest, batch_id, merge, RATING_KEYS)
+        staging = f"{checkpoint}/merged/{batch_id}"
+        upsert.merge_into(table_root, latest, merge, RATING_KEYS, staging)
         latest.unpersist()
 
     valid = ingest.valid_film_ratings(feed.select(*RATING_COLUMNS), films)
@@ -74,10 +76,7 @@ def ingest_ratings_stream(
 
 def latest_ratings(spark: SparkSession, table_root: str) -> DataFrame:
     """The stored table of the latest rating per pair."""
-    table = upsert.read_version(spark, table_root)
-    if table is None:
-        return spark.createDataFrame([], "user_id int, film_id int, rating float, rated_at timestamp")
-    return table.select(*RATING_COLUMNS)
+    return upsert.read_merged(spark, table_root, RATING_SCHEMA)
 
 
 def ingest_plays_stream(

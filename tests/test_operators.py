@@ -317,35 +317,38 @@ def test_latest_rating_keeps_time_and_rating_exactly(spark):
 
 
 def _merge_parts(spark):
-    cols = ["k", "t", "v"]
     base = spark.createDataFrame([(k, 1, 1.0) for k in range(200)] + [(1000, 5, 2.0)], "k int, t int, v double")
     batch = spark.createDataFrame([(1, 3, 9.0), (1000, 4, 7.0), (2000, 1, 1.0), (2000, 1, 1.0)], "k int, t int, v double")
-    return new_run_dir(spark, "merge-test"), base, batch, upsert.latest_per_key(["k"], ["t", "v"], cols)
-
-
-def test_versioned_merge_is_idempotent_and_writes_touched_buckets(spark):
-    root, base, batch, merge = _merge_parts(spark)
-    upsert.commit_version(base, root, 1, ["k"])
-    once = sorted(upsert.merge_into(root, batch, 1, merge, ["k"]).collect())
-    twice = sorted(upsert.merge_into(root, batch, 1, merge, ["k"]).collect())
-    again = sorted(upsert.merge_into(root, batch, 2, merge, ["k"]).collect())
-    assert once == twice == again
     expected = {k: (1, 1.0) for k in range(200)} | {1: (3, 9.0), 1000: (5, 2.0), 2000: (1, 1.0)}
-    assert {r.k: (r.t, r.v) for r in once} == expected
-    assert upsert.committed_versions(spark, root) == [1, 2, 3]
-    assert len(list(Path(root, "v=2").glob("_bucket=*"))) <= 3 < len(list(Path(root, "v=1").glob("_bucket=*")))
-    assert upsert.read_version(spark, root, 1).count() == base.count()
-
-
-def test_merge_stopped_midway_is_repeated_and_a_recorded_one_left_alone(spark):
-    root, base, batch, merge = _merge_parts(spark)
-    upsert.commit_version(base, root, 1, ["k"])
-    base.withColumn("_bucket", F.lit(0)).write.partitionBy("_bucket").parquet(f"{root}/v=2")  # written, but not in the log
-    assert upsert.read_version(spark, root).count() == base.count()
-    assert upsert.merge_into(root, batch, 1, merge, ["k"]).count() == base.count() + 1
-    before = {f: f.stat().st_mtime_ns for f in Path(root, "v=2").rglob("*.parquet")}
-    upsert.merge_into(root, batch.limit(1), 1, merge, ["k"])
-    assert {f: f.stat().st_mtime_ns for f in Path(root, "v=2").rglob("*.parquet")} == before
+    return new_run_dir(spark, "merge-test"), base, batch, sorted((k, *v) for k, v in expected.items())
+
+
+def test_merge_is_idempotent_and_rewrites_touched_partitions_only(spark):
+    path, base, batch, expected = _merge_parts(spark)
+    latest = upsert.latest_per_key(["k"], ["t", "v"])
+    assert upsert.read_merged(spark, path, base.schema).count() == 0
+    upsert.merge_into(path, base, latest, ["k"])
+    before = {f: f.stat().st_mtime_ns for f in Path(path).rglob("*.parquet")}
+    for _ in range(2):
+        assert sorted(upsert.merge_into(path, batch, latest, ["k"]).collect()) == expected
+    kept = [f for f, written in before.items() if f.exists() and f.stat().st_mtime_ns == written]
+    assert len(before) - 3 <= len(kept) < len(before)
+    assert sorted(upsert.merge_into(path, batch.limit(0), latest, ["k"]).collect()) == expected
+
+
+def test_merge_stopped_while_it_replaced_partitions_is_completed(spark):
+    """Merging lets the old partitions go before it moves the new ones in place. A table
+    that holds the untouched partitions only stands for one where it stopped in between."""
+    path, base, batch, expected = _merge_parts(spark)
+    latest = upsert.latest_per_key(["k"], ["t", "v"])
+    stopped, staging = new_run_dir(spark, "merge-test"), new_run_dir(spark, "merge-test")
+    upsert.merge_into(path, base, latest, ["k"])
+    upsert.merge_into(path, batch, latest, ["k"], staging)
+    touched = batch.select(F.pmod(F.xxhash64("k"), F.lit(upsert.PARTITIONS)).alias("key_hash")).distinct()
+    rest = spark.read.parquet(path).join(touched, "key_hash", "left_anti")
+    rest.write.partitionBy("key_hash").parquet(stopped)
+    assert rest.count() < len(expected)
+    assert sorted(upsert.merge_into(stopped, batch, latest, ["k"], staging).collect()) == expected
 
 
 def test_approx_describe_within_rank_error(spark, sf_mid):

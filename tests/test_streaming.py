@@ -7,7 +7,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from orchard.operators import upsert
 from orchard.plans import films
 from orchard.runtime import new_run_dir
 from orchard.sources import read_table
@@ -58,8 +57,6 @@ def test_stream_ingest_restarts_without_loss_or_duplicates(spark, sf_odd, feed_f
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     bad = spark.read.parquet(f"{run}/quarantine")
     assert bad.count() > 0
-    versions = upsert.committed_versions(spark, f"{run}/table")
-    assert versions == list(range(1, len(versions) + 1)) and len(versions) > 2
 
 
 def test_daily_counts_restart_without_double_counting(spark, sf_odd, feed_folder):
