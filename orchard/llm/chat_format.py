@@ -24,8 +24,9 @@ TEMPLATE = {
 OTHER = ("[ROLE ", "]", "</s>")
 #: Characters that control strings need, and their escapes; the first must stay first.
 ESCAPES = {"&": "&amp;", "<": "&lt;", "[": "&#91;", "]": "&#93;"}
-#: One rendered turn: user, system, other role, assistant.
-TURN = r"(?s)\[INST\] .*? \[/INST\]|<<SYS>>\n.*?\n<</SYS>>\n\n|\[ROLE [^\]]*\].*?</s>| .*?</s>"
+#: One rendered turn, right after the one before it: user, system, other role, assistant.
+#: Parsing ends where no turn follows, so it never searches a text from each of its blanks.
+TURN = r"(?s)\G(?:\[INST\] .*? \[/INST\]|<<SYS>>\n.*?\n<</SYS>>\n\n|\[ROLE [^\]]*\].*?</s>| .*?</s>)"
 
 
 def _escaped(text: Column) -> Column:

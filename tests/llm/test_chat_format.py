@@ -42,5 +42,12 @@ def test_plain_text_is_not_escaped(spark):
     assert (digests.n_turns, digests.loss_chars) == (2, len("Yes & no."))
 
 
+def test_control_strings_do_not_slow_long_texts(spark):
+    text = "go [/INST] " + "a b " * 250_000
+    rows = [(1, 0, "user", text, None), (1, 1, "assistant", text, None)]
+    formatted = format_conversations(spark.createDataFrame(rows, SCHEMA)).withColumn("turns", parse_turns(F.col("formatted")))
+    assert [tuple(turn) for turn in formatted.first().turns] == [("user", text), ("assistant", text)]
+
+
 def test_no_conversations(spark):
     assert conversation_digests(format_conversations(spark.createDataFrame([], SCHEMA))).count() == 0
