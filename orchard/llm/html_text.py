@@ -22,10 +22,8 @@ from pyspark.sql import functions as F
 from orchard.runtime import new_run_dir, store_table
 from orchard.sources import read_table
 
-#: A place counts as boilerplate below this importance, once so many pages show it.
-#: On fewer pages, but two at least, all of them must show the same there.
+#: A place that two or more pages show counts as boilerplate below this importance.
 MIN_IMPORTANCE = 0.1
-MIN_PAGES = 8
 
 #: Elements that hold the article where a page has them.
 MAIN_TAGS = {"article", "main"}
@@ -35,7 +33,9 @@ OTHER_TAGS = set(
 )
 #: Elements that seldom hold it, though some sites put a whole page in a form.
 MARKED_TAGS = {"header", "form"}
-#: Words in a class, id or role that mark menus, notices, adverts, comments and the like.
+#: Words that mark menus, notices, adverts, comments and the like, where a class, id or
+#: role is made up of them and of words for parts of a layout. A section of an article
+#: named "related-work" is no list of related pages.
 OTHER_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent "
     "gdpr notice alert menu nav navbar navigation breadcrumb breadcrumbs pagination pager sidebar widget masthead "
@@ -46,6 +46,14 @@ OTHER_WORDS = set(
 READER_WORDS = set("comment comments respond reply replies disqus".split())
 #: How much more text than the rest such an element needs to count as the article.
 READER_FACTOR = 4
+#: Words for parts of a layout, which say nothing about what is in them.
+LAYOUT_WORDS = set(
+    "area article bar block body bottom box button buttons card column container content desktop fixed form global group "
+    "icons inner item items layout left link links list main mobile outer page panel post posts primary right row "
+    "secondary section site slot sticky text title top unit user wrap wrapper zone".split()
+)
+#: Elements whose id repeats their text, and so marks nothing.
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp "
@@ -56,15 +64,17 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 #: Tags that an implied end does not reach beyond.
 SCOPES = {"html", "body", "table", "ul", "ol", "dl", "div", "article", "section", "main", "select", "blockquote"}
 
+#: Whatever is not closed reaches to the end of the page, so that nothing is read twice.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>"
-    r"|<[!?/][^>]*>",
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^=>]++|=\s*+(?:\"[^\"]*\"|'[^']*')|=)*+)(?:>|\Z)"
+    r"|<[!?/][^>]*(?:>|\Z)",
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _WORD = re.compile(r"[a-z]+")
+_LOW_BITS = (1 << 64) - 1
 
 
 def _hash(text: str) -> int:
@@ -72,17 +82,46 @@ def _hash(text: str) -> int:
 
 
 def _signed(x: int) -> int:
-    return (x & (1 << 64) - 1) - (1 << 63)
+    return (x & _LOW_BITS) - (1 << 63)
 
 
 @lru_cache(maxsize=10_000)
 def _kind(tag: str, attributes: str) -> tuple[str, int]:
     """How an element is named within its parent, and its mark: 0 for none, else how
     much more text than the rest it needs to count as the article."""
-    words = _WORD.findall(" ".join("".join(m) for m in _NAMES.findall(attributes)).lower())
-    marked = tag not in ("html", "body") and (tag in MARKED_TAGS or not OTHER_WORDS.isdisjoint(words))
-    mark = (1 if READER_WORDS.isdisjoint(words) else READER_FACTOR) if marked else 0
-    return ".".join([tag, *sorted(set(words))]), mark
+    names = [set(_WORD.findall(name)) for m in _NAMES.findall(attributes) for name in "".join(m).lower().split()]
+    words = set().union(*names)
+    telling = set().union(*(n for n in names if n <= OTHER_WORDS | LAYOUT_WORDS)) & OTHER_WORDS
+    marked = tag in MARKED_TAGS or telling and tag not in HEADINGS and tag not in ("html", "body")
+    mark = (1 if READER_WORDS.isdisjoint(telling) else READER_FACTOR) if marked else 0
+    return ".".join([tag, *sorted(words)]), mark
+
+
+class _OpenElements:
+    """The elements that are open at a point of the page, outermost first. The depths of
+    each tag are at hand, so that ending an element needs no search."""
+
+    def __init__(self):
+        self.stack, self.depths, self.scopes = [("", 0)], {}, [0]
+
+    def innermost(self) -> int:
+        return self.stack[-1][1]
+
+    def add(self, tag: str, element: int) -> None:
+        self.depths.setdefault(tag, []).append(len(self.stack))
+        if tag in SCOPES:
+            self.scopes.append(len(self.stack))
+        self.stack.append((tag, element))
+
+    def end(self, tags: set[str], reach: int = 0) -> None:
+        """End the innermost element of one of ``tags``, and all within it, unless it
+        lies outside of the depth ``reach``."""
+        depth = max((self.depths[tag][-1] for tag in tags if self.depths.get(tag)), default=0)
+        while depth and depth >= reach and len(self.stack) > depth:
+            tag, _ = self.stack.pop()
+            self.depths[tag].pop()
+            if tag in SCOPES:
+                self.scopes.pop()
 
 
 class Page:
@@ -97,24 +136,24 @@ class Page:
         self.parent, self.place, self.inline = [-1], [0], [False]
         self.article, self.other, self.mark = [False], [False], [0]
         self.pieces: list[tuple[int, str | None]] = []
-        stack, at = [("", 0)], 0
+        around, at = _OpenElements(), 0
         for found in _MARKUP.finditer(source):
             if found.start() > at:
-                self.pieces.append((stack[-1][1], source[at : found.start()]))
+                self.pieces.append((around.innermost(), source[at : found.start()]))
             at = found.end()
             tag = (found[3] or "").lower()
             if not tag:
                 continue
             if tag not in INLINE_TAGS:
-                self.pieces.append((stack[-1][1], None))
+                self.pieces.append((around.innermost(), None))
             if found[2]:
-                self._close(stack, {tag}, set())
+                around.end({tag})
             elif tag not in VOID_TAGS:
                 if tag not in INLINE_TAGS:
-                    self._close(stack, ENDS.get(tag, {"p"}), SCOPES)
-                stack.append((tag, self._open(stack[-1][1], tag, found[4] or "")))
+                    around.end(ENDS.get(tag, {"p"}), around.scopes[-1])
+                around.add(tag, self._open(around.innermost(), tag, found[4] or ""))
         if at < len(source):
-            self.pieces.append((stack[-1][1], source[at:]))
+            self.pieces.append((around.innermost(), source[at:]))
 
     def _open(self, parent: int, tag: str, attributes: str) -> int:
         name, mark = _kind(tag, attributes if "=" in attributes else "")
@@ -126,15 +165,6 @@ class Page:
         self.mark.append(mark)
         return len(self.parent) - 1
 
-    @staticmethod
-    def _close(stack: list[tuple[str, int]], tags: set[str], scopes: set[str]) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth][0] in tags:
-                del stack[depth:]
-                return
-            if stack[depth][0] in scopes:
-                return
-
     def places(self) -> list[dict[str, int]]:
         """Place, presentation and content of every block that may hold article text.
         A word in bold that all pages share is no branch of the template."""
@@ -144,8 +174,9 @@ class Page:
             if text and text.strip():
                 said[element] += _hash(" ".join(text.split()))
         for element in range(n - 1, 0, -1):
-            shown[self.parent[element]] += self.place[element] + 3 * shown[element]
-            said[self.parent[element]] += said[element]
+            around = self.parent[element]
+            shown[around] = shown[around] + self.place[element] + 3 * shown[element] & _LOW_BITS
+            said[around] += said[element]
         return [
             {"place": _signed(self.place[e]), "shown": _signed(shown[e]), "said": _signed(said[e])}
             for e in range(1, n)
@@ -222,8 +253,7 @@ def unimportant_places(pages: DataFrame, url_col: str = "url", html_col: str = "
 
     Pages of a host that say the same are merged into one first, so that copies of
     an article do not look like a template. Importance is the larger of the two
-    entropies over all elements at a place, each divided by its largest value. Where
-    fewer than ``MIN_PAGES`` pages show a place, it counts only if all say the same."""
+    entropies over all elements at a place, each divided by its largest value."""
     measure = F.arrow_udf(_places, "array<struct<place: bigint, shown: bigint, said: bigint>>")
     elements = (
         pages.select(host_of(F.col(url_col)).alias("host"), measure(F.col(html_col)).alias("elements"))
@@ -236,14 +266,12 @@ def unimportant_places(pages: DataFrame, url_col: str = "url", html_col: str = "
     counts = elements.select("host", "place", views).groupBy("host", "place", "view", "value").count()
     n, n_log_n = F.sum("count"), F.sum(F.col("count") * F.log("count"))
     entropy = F.try_divide(F.log(n) - n_log_n / n, F.log(n))
-    entropies = counts.groupBy("host", "place", "view").agg(
-        n.alias("n"), entropy.alias("entropy"), F.count("*").alias("variants")
-    )
+    entropies = counts.groupBy("host", "place", "view").agg(n.alias("n"), entropy.alias("entropy"))
     return (
         entropies.filter("n > 1")
         .groupBy("host", "place")
-        .agg(F.max("entropy").alias("importance"), F.max("n").alias("n"), F.max("variants").alias("variants"))
-        .filter((F.col("importance") < MIN_IMPORTANCE) & ((F.col("n") >= MIN_PAGES) | (F.col("variants") == 1)))
+        .agg(F.max("entropy").alias("importance"))
+        .filter(F.col("importance") < MIN_IMPORTANCE)
         .groupBy("host")
         .agg(F.collect_list("place").alias("unimportant"))
     )

@@ -1,4 +1,8 @@
-from orchard.llm.html_text import MIN_PAGES, Page, extract_main_text
+import time
+
+import pytest
+
+from orchard.llm.html_text import Page, extract_main_text
 
 #: Pages made up for the test: one site whose template has a box that no tag or class gives away.
 TEMPLATE = (
@@ -17,7 +21,7 @@ def texts(spark, rows):
 
 
 def test_boilerplate_of_a_site_is_cut(spark):
-    rows = [(k, f"https://one.example/{k}", TEMPLATE.format(k=k, year=1900), "h") for k in range(3 * MIN_PAGES)]
+    rows = [(k, f"https://one.example/{k}", TEMPLATE.format(k=k, year=1900), "h") for k in range(24)]
     rows += [(100, "https://two.example/", TEMPLATE.format(k=100, year=1900), None)]
     rows += [(101, None, TEMPLATE.format(k=101, year=1900), None), (102, "https://one.example/", None, None), (103, "x", "", None)]
     found = texts(spark, rows)
@@ -29,7 +33,7 @@ def test_boilerplate_of_a_site_is_cut(spark):
 
 def test_copies_of_an_article_are_no_template(spark):
     page = TEMPLATE.format(k=1, year=1900)
-    found = texts(spark, [(k, "https://one.example/", page, None) for k in range(3 * MIN_PAGES)])
+    found = texts(spark, [(k, "https://one.example/", page, None) for k in range(24)])
     assert set(found.values()) == {"Title 1 Read on every day Text number 1 & more last line 1 <b>"}
 
 
@@ -55,6 +59,31 @@ def test_layout_classes_do_not_empty_a_page():
         assert Page(page).text(set()).removesuffix(" of a day") == "The whole story"
 
 
+def test_sections_named_after_their_subject_stay():
+    page = Page(
+        '<article><h2 id="advertising">Ads</h2><div id="related-work"><p>Earlier papers</p></div>'
+        '<section class="alert-history">Old alerts</section><div class="related-posts">More</div><p class="ad-slot">Buy</p>'
+        "<p>All of it is part of a long story</article>"
+    )
+    assert page.text(set()) == "Ads Earlier papers Old alerts All of it is part of a long story"
+
+
+@pytest.mark.parametrize(
+    "broken",
+    ["<a href='x ", '<a title="', "<a <b", "<! ", "<b class=' class=' ", "<div>", "<li><ul><b><b>", "<b></p>", "<p>x<li>", "<!-- <script> "],
+)
+def test_broken_pages_take_linear_time(broken):
+    """Made-up pages that repeat one fault: ten times the text may take about ten times as long."""
+    seconds = []
+    for n in (10_000, 100_000):
+        start = time.process_time()
+        page = Page(broken * n)
+        page.places()
+        page.text(set())
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 40 * seconds[0] + 0.5
+
+
 def test_marked_elements_are_part_of_the_style_tree():
     assert len(Page('<body class="no-sidebar"><div class="no-menu"><p>text').places()) == 3
 
