@@ -94,18 +94,20 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame, text_col: str = "text", language_col: str = "lang") -> LanguageModel:
-    """Fit on a sample of about ``SAMPLE_PER_LANGUAGE`` rows per language.
+    """Fit on a sample of about ``SAMPLE_PER_LANGUAGE`` different texts per language.
 
     Rows without text or language are passed over. The sample depends on the texts
     alone, so it is the same for any partitioning, and copies of a text count once; a
-    language with fewer rows gives all of them. No labelled row at all gives a model that knows no language."""
+    language with fewer texts gives all of them. The model has weights for every value
+    of ``language_col``, which should therefore hold codes and no free text. No
+    labelled row at all gives a model that knows no language."""
     spark = labelled.sparkSession
     rows = labelled.select(F.col(text_col).alias("text"), F.col(language_col).alias("lang")).dropna()
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["texts"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")).collect()}
     if not counts:
         return LanguageModel({}, None, None, {})
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6
-    wanted = [(F.col("lang") == lang) & (drawn < SAMPLE_PER_LANGUAGE / n) for lang, n in counts.items()]
+    wanted = [(F.col("lang") == lang) & (drawn < SAMPLE_PER_LANGUAGE / max(n, 1)) for lang, n in counts.items()]
     chosen = wanted[0]
     for more in wanted[1:]:
         chosen = chosen | more

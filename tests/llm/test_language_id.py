@@ -2,6 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from orchard.llm import language_id
 from orchard.llm.language_id import FAMILY_OF, fit_language_model, with_language
 
 #: Syllables of made-up languages under real codes: two germanic, two romance, one in no table.
@@ -32,6 +33,24 @@ def test_held_out_texts_are_recognised(spark):
     assert all(0 <= r.language.score <= 1 for r in found)
 
 
+def test_a_language_of_mostly_copies_is_learned(spark, monkeypatch):
+    """Made-up texts: 600 French rows hold three different texts only."""
+    monkeypatch.setattr(language_id, "SAMPLE_PER_LANGUAGE", 20)
+    texts = [r for r in sentences(1, 30) if r[2] in ("en", "fr")]
+    rows = [r for r in texts if r[2] == "en"] + [r for r in texts if r[2] == "fr"][:3] * 200
+    model = fit_language_model(spark.createDataFrame(rows, "name string, text string, lang string"))
+    assert model.families == {"germanic": ["en"], "romance": ["fr"]}
+
+
+def test_odd_documents(spark, odd_documents):
+    """Long texts, repeated rows and a column that has the name of the result."""
+    rows, docs = odd_documents
+    model = fit_language_model(docs.filter("version = 'x'"), language_col="version")
+    found = with_language(docs.withColumnRenamed("version", "language"), model)
+    assert found.columns == ["doc_id", "text", "language"]
+    assert found.filter("language.lang = 'x'").count() == sum(any(map(str.isalpha, text or "")) for _, text, _ in rows)
+
+
 def test_few_or_no_languages(spark):
     schema = "text string, lang string"
     asked = spark.createDataFrame([("some text", None)], schema)
