@@ -22,10 +22,11 @@ from orchard.runtime import new_run_dir, store_table
 from orchard.sources import read_table
 
 WORD_FEATURES = 1 << 16
-#: About so many labelled documents are drawn to fit the classifier.
-MAX_LABELLED = 10_000
+#: About so many labelled documents of each domain are drawn to fit the classifier.
+MAX_LABELLED = 5_000
 MAX_ITERATIONS = 40
-#: Largest change of a domain's expected tokens, relative to all, that ends the descent.
+#: The descent ends once no domain's expected tokens are further from their target, or
+#: changed by more, than this share of all.
 TOLERANCE = 1e-4
 
 #: Shares of tokens that a training corpus should draw from each domain of ``labels``.
@@ -50,47 +51,55 @@ def label_domains(labels: DataFrame) -> DataFrame:
 def fit_domains(docs: DataFrame, labelled: DataFrame, id_col: str, text_col: str) -> tuple[list[str], PipelineModel | None]:
     """The domains in order of the classifier's probabilities, and the classifier.
 
-    It learns from about ``MAX_LABELLED`` labelled documents, drawn by a hash of
-    their id, each of which counts once. Fewer than two domains among ``docs`` need
-    no classifier."""
-    spark = docs.sparkSession
-    share = MAX_LABELLED / max(labelled.count(), 1)
-    drawn = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < 1_000_000 * share
-    chosen = store_table(labelled.filter(drawn).select(id_col, "domain").distinct(), new_run_dir(spark, "labelled"))
-    present = chosen.join(docs.select(id_col), id_col, "left_semi")
-    domains = sorted(r["domain"] for r in present.select("domain").distinct().collect())
+    It learns from about ``MAX_LABELLED`` labelled documents of each domain, or all
+    where there are fewer, drawn by a hash of their id. Each counts as many times as
+    it stands for others of its domain. Fewer than two domains among ``docs`` need no
+    classifier."""
+    present = labelled.select(id_col, "domain").distinct().join(docs.select(id_col), id_col, "left_semi")
+    present = store_table(present, new_run_dir(docs.sparkSession, "labelled"))
+    sizes = {r["domain"]: r["count"] for r in present.groupBy("domain").count().collect()}
+    domains = sorted(sizes)
     if len(domains) < 2:
         return domains, None
+    stands_for = F.create_map(*[F.lit(v) for d in domains for v in (d, max(1.0, sizes[d] / MAX_LABELLED))])
+    drawn = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) / 1e6
+    chosen = present.withColumn("weight", F.element_at(stands_for, F.col("domain"))).filter(drawn * F.col("weight") < 1)
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
     counted = HashingTF(numFeatures=WORD_FEATURES, binary=True, inputCol="words", outputCol="features")
     rows = docs.select(id_col, words_of(F.col(text_col)).alias("words")).join(chosen, id_col)
-    rows = counted.transform(rows).select("features", number.cast("double").alias("label"))
+    rows = counted.transform(rows).select("features", number.cast("double").alias("label"), "weight")
     classifier = LogisticRegression(
-        family="multinomial", maxIter=30, regParam=1e-3, elasticNetParam=1.0, standardization=False
+        family="multinomial", maxIter=30, regParam=1e-3, elasticNetParam=1.0, standardization=False, weightCol="weight"
     )
     return domains, PipelineModel([counted, classifier.fit(rows)])
 
 
-def _fitted_rate(shares: np.ndarray, table: DataFrame, targets: np.ndarray, max_rate: float | None) -> Column:
+def _fitted_rate(table: DataFrame, targets: np.ndarray, max_rate: float | None) -> Column:
     """The rate of a row as a function of its domain probabilities, after the
     descent. A row's steps depend on its own probabilities and on sums over all
-    rows, so the rate is one expression and no state is kept per row."""
+    rows, so the rate is one expression and no state is kept per row.
+
+    Steps are scaled by the products of the domains' probabilities over the rows that can
+    still move, those with a rate above 0, and so meet the targets in a few iterations.
+    With a largest rate the targets may be out of reach together; steps scaled by all
+    rows then stay small, and end near rates that give up little of any domain."""
     k = len(targets)
     p = [F.col("membership")[i] for i in range(k)]
-    products = [F.sum(F.col("n_tokens") * p[i] * p[j]) for i in range(k) for j in range(k)]
-    gram = np.array([x or 0.0 for x in table.agg(*products).first()]).reshape(k, k)
-    scale = np.linalg.pinv(gram, rcond=1e-9)
+    moving = F.when((F.col("rate") > 0) | F.lit(max_rate is not None), F.col("n_tokens"))
+    expected_sums = [F.sum(F.col("n_tokens") * p[i] * F.col("rate")) for i in range(k)]
+    products = [F.sum(moving * p[i] * p[j]) for i in range(k) for j in range(k)]
 
-    rate, expected = F.lit(1.0), shares
+    rate, before = F.lit(1.0), None
     for _ in range(MAX_ITERATIONS):
-        step = scale @ (targets - expected)
+        sums = np.array([x or 0.0 for x in table.withColumn("rate", rate).agg(*expected_sums, *products).first()])
+        expected, gram = sums[:k], sums[k:].reshape(k, k)
+        near = TOLERANCE * targets.sum()
+        if np.abs(targets - expected).max() <= near or before is not None and np.abs(expected - before).max() <= near:
+            break
+        step, before = np.linalg.pinv(gram, rcond=1e-9) @ (targets - expected), expected
         rate = F.greatest(F.lit(0.0), rate + sum(p[i] * F.lit(float(step[i])) for i in range(k)))
         if max_rate is not None:
             rate = F.least(F.lit(float(max_rate)), rate)
-        sums = table.agg(*[F.sum(F.col("n_tokens") * p[i] * rate) for i in range(k)]).first()
-        before, expected = expected, np.array([x or 0.0 for x in sums])
-        if np.abs(expected - before).max() <= TOLERANCE * shares.sum():
-            break
     return rate
 
 
@@ -141,11 +150,24 @@ def mix_to_targets(
         wanted = weights * total_tokens
         if max_rate is not None:
             wanted = np.minimum(wanted, shares * max_rate)
-        rate = _fitted_rate(shares, table, wanted, max_rate)
+        rate = _fitted_rate(table, wanted, max_rate)
     named = F.map_from_arrays(F.array(*map(F.lit, domains)).cast("array<string>"), F.col("membership"))
     return table.select(id_col, "version", "n_tokens", named.alias("membership"), rate.alias("rate"))
 
 
+def expected_shares(rates: DataFrame, targets: dict[str, float]) -> DataFrame:
+    """How near the rates of :func:`mix_to_targets` come to their targets: ``domain``,
+    its expected ``share`` of the tokens, its ``target``, and the ``gap`` between them."""
+    domains = rates.select((F.col("n_tokens") * F.col("rate")).alias("tokens"), F.explode("membership").alias("domain", "p"))
+    sums = domains.groupBy("domain").agg(F.sum(F.col("tokens") * F.col("p")).alias("tokens"))
+    asked = rates.sparkSession.createDataFrame(list(targets.items()), "domain string, target double")
+    total = sums.agg(F.sum("tokens").alias("total"))
+    share = F.coalesce(F.try_divide("tokens", "total"), F.lit(0.0))
+    both = asked.join(sums, "domain", "full").join(F.broadcast(total))
+    target = F.coalesce("target", F.lit(0.0))
+    return both.select("domain", share.alias("share"), target.alias("target"), (share - target).alias("gap"))
+
+
 def document_rates(spark: SparkSession, table_dir: str) -> DataFrame:
     """Sampling rate of every document towards mostly clean training text."""
     docs = read_table(spark, table_dir, "documents").select("doc_id", "text")

@@ -3,7 +3,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from orchard.llm.source_mixing import label_domains, mix_to_targets
+from orchard.llm import source_mixing
+from orchard.llm.source_mixing import expected_shares, label_domains, mix_to_targets
 
 WORDS = {"clean": "tree river stone cloud", "poor": "## || $$ %%", "toxic": "grr argh bah hmpf"}
 
@@ -34,7 +35,18 @@ def test_expected_tokens_meet_the_targets(tables):
     assert rates.count() == docs.count()
     assert rates.agg(F.min("rate")).first()[0] >= 0
     for domain, tokens in expected_tokens(rates).items():
-        assert tokens == pytest.approx(20_000 * targets[domain], rel=0.02)
+        assert tokens == pytest.approx(20_000 * targets[domain], abs=3)
+    assert {r.domain: r.target for r in expected_shares(rates, targets).collect() if abs(r.gap) < 1e-3} == targets
+
+
+def test_a_rare_domain_is_learned_from_any_number_of_labels(tables, monkeypatch):
+    """The single toxic label is kept where a hundredth of the clean ones is drawn."""
+    docs, labelled = tables
+    monkeypatch.setattr(source_mixing, "MAX_LABELLED", 2)
+    rare = labelled.filter("domain = 'toxic'").orderBy("doc_id").limit(1)
+    few = labelled.filter("domain = 'clean'").union(rare)
+    domains, classifier = source_mixing.fit_domains(docs, few, "doc_id", "text")
+    assert domains == ["clean", "toxic"] and classifier is not None
 
 
 def test_capped_rates_keep_clean_and_drop_toxic_documents(tables):
