@@ -65,9 +65,12 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, id_col: str, text_col: str
     drawn = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) / 1e6
     chosen = present.withColumn("weight", F.element_at(stands_for, F.col("domain"))).filter(drawn * F.col("weight") < 1)
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
+    # The drawn ids are few whatever the size of the tables, so no text needs to be shuffled.
+    texts = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col)
+    texts = texts.select("text", number.cast("double").alias("label"), "weight")
+    texts = store_table(texts, new_run_dir(docs.sparkSession, "labelled_texts"))
     counted = HashingTF(numFeatures=WORD_FEATURES, binary=True, inputCol="words", outputCol="features")
-    rows = docs.select(id_col, words_of(F.col(text_col)).alias("words")).join(chosen, id_col)
-    rows = counted.transform(rows).select("features", number.cast("double").alias("label"), "weight")
+    rows = counted.transform(texts.withColumn("words", words_of(F.col("text")))).select("features", "label", "weight")
     classifier = LogisticRegression(
         family="multinomial", maxIter=30, regParam=1e-3, elasticNetParam=1.0, standardization=False, weightCol="weight"
     )
