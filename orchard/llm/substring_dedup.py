@@ -179,21 +179,23 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
 
-    anchors = texts.mapInArrow(_anchors, _KEYS).repartition("first")
-    same_anchor = Window.partitionBy("first")
     equals = Window.partitionBy("first", "second").orderBy("id", "position")
-    marked = (
-        anchors.withColumn("place", F.rank().over(equals))
-        .withColumn("varied", F.min("second").over(same_anchor) != F.max("second").over(same_anchor))
-        .select("id", "version", "position", (F.col("later") | (F.col("place") > 1)).alias("repeated"), "varied")
-        .filter("repeated or varied")
+    anchors = (
+        texts.mapInArrow(_anchors, _KEYS)
+        .repartition("first", "second")
+        .withColumn("place", F.rank().over(equals))
+        .select("first", "id", "version", "position", (F.col("later") | (F.col("place") > 1)).alias("repeated"))
     )
-    marked = store_table(marked, new_run_dir(spark, "anchors"))
+    anchors = store_table(anchors, new_run_dir(spark, "anchors"))
+    # One row is left per surroundings. A common phrase has very many, so they are
+    # counted and joined, which Spark can split, and never gathered.
+    seeds = anchors.filter("not repeated")
+    varied = seeds.groupBy("first").count().filter("count > 1").select("first")
 
     def own(rows: DataFrame):
         return texts["id"].eqNullSafe(rows["id"]) & (texts["version"] == rows["version"])
 
-    unclear = marked.filter("not repeated").groupBy("id", "version").agg(F.collect_set("position").alias("anchors"))
+    unclear = seeds.join(varied, "first", "left_semi").groupBy("id", "version").agg(F.collect_set("position").alias("anchors"))
     extended = texts.join(unclear, own(unclear)).select(texts["id"], texts["version"], "text", "anchors")
     windows = (
         extended.mapInArrow(_extended, _KEYS)
@@ -202,7 +204,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         .filter("later or place > 1")
     )
     repeated = (
-        marked.filter("repeated").select("id", "version", F.col("position").alias("anchor"), F.lit(None).cast("int").alias("start"))
+        anchors.filter("repeated").select("id", "version", F.col("position").alias("anchor"), F.lit(None).cast("int").alias("start"))
         .unionByName(windows.select("id", "version", F.lit(None).cast("int").alias("anchor"), F.col("position").alias("start")))
         .groupBy("id", "version")
         .agg(F.collect_set("anchor").alias("anchors"), F.collect_set("start").alias("starts"))

@@ -44,6 +44,19 @@ def test_few_words_in_many_orders(spark):
     assert result(spark.createDataFrame(rows, "doc_id long, text string").repartition(6)) == expected(rows)
 
 
+def test_common_phrase_in_many_surroundings(spark):
+    """Made-up texts that share one phrase, and few of them a passage around it."""
+    rng = random.Random(2)
+    phrase = "all rights reserved by the owner of this page".split()
+    rows = []
+    for i in range(400):
+        around = [f"w{rng.randrange(10**6)}" for _ in range(40)] if i % 20 else [f"s{k}" for k in range(40)]
+        rows.append((i, " ".join(around[:20] + phrase + around[20:])))
+    got = result(spark.createDataFrame(rows, "doc_id long, text string").repartition(6))
+    assert got == expected(rows)
+    assert sum(n_removed > 0 for _, _, n_removed, _ in got) == 19
+
+
 def test_removed_ranges_are_maximal(spark):
     passage = " ".join(f"p{k}" for k in range(30))
     docs = spark.createDataFrame([(1, f"a {passage} b"), (2, f"c d {passage} e")], "doc_id long, text string")
