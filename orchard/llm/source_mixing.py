@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,7 +74,13 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, id_col: str, text_col: str
     classifier = LogisticRegression(
         family="multinomial", maxIter=30, regParam=1e-3, elasticNetParam=1.0, standardization=False, weightCol="weight"
     )
-    return domains, PipelineModel([counted, classifier.fit(rows)])
+    # Slots that no drawn text fills tell nothing, and each would take part in every step of
+    # the fit, whose state is held by Spark's driver.
+    filled = VarianceThresholdSelector(featuresCol="features", outputCol="filled").fit(rows)
+    if not filled.selectedFeatures:
+        return domains, PipelineModel([counted, classifier.fit(rows)])
+    classifier.setFeaturesCol("filled")
+    return domains, PipelineModel([counted, filled, classifier.fit(filled.transform(rows))])
 
 
 def _fitted_rate(table: DataFrame, targets: np.ndarray, max_rate: float | None) -> Column:
