@@ -137,3 +137,16 @@ def film_genres(films: DataFrame) -> DataFrame:
         films.select(F.col("film_id"), g.alias("genre"))
         .where((F.col("genre") != NO_GENRES) & (F.col("genre") != ""))
     )
+
+
+def replaced_film_ids(films: DataFrame) -> DataFrame:
+    """``film_id`` and ``kept_id`` of films that the catalogue also lists under a smaller id.
+
+    Entries are the same film when their titles end in a year in parentheses and are equal
+    but for case and white space. Titles without a year match no other."""
+    title = F.lower(F.regexp_replace(strip_blanks("title"), r"[\x20\x09-\x0D]+", " "))
+    dated = films.select(F.col("film_id").cast("long").alias("film_id"), title.alias("title")).where(
+        F.col("film_id").between(1, 2**31 - 1) & F.col("title").rlike(r"\([0-9]{4}\)$")
+    )
+    kept = dated.groupBy("title").agg(F.min("film_id").alias("kept_id"), F.count("*").alias("n")).where("n > 1")
+    return dated.join(kept, "title").where("film_id > kept_id").select("film_id", "kept_id").distinct()

@@ -42,6 +42,24 @@ WITH {RATINGS_CTE}
 SELECT user_id, film_id, rating, rated_at FROM clean_ratings
 """
 
+UNIFIED_FILM_RATINGS = rf"""
+WITH {RATINGS_CTE},
+titles AS (
+    SELECT film_id, lower(regexp_replace({_strip('title')}, '\s+', ' ', 'g')) AS title
+    FROM films WHERE film_id BETWEEN 1 AND 2147483647
+),
+kept AS (
+    SELECT film_id, min(film_id) OVER (PARTITION BY title) AS kept_id
+    FROM titles WHERE regexp_matches(title, '\([0-9]{{4}}\)$')
+),
+unified AS (
+    SELECT c.user_id, CAST(coalesce(k.kept_id, c.film_id) AS INTEGER) AS film_id, c.rating, c.rated_at
+    FROM clean_ratings c LEFT JOIN kept k ON k.film_id = c.film_id
+)
+SELECT * FROM unified
+QUALIFY row_number() OVER (PARTITION BY user_id, film_id ORDER BY rated_at DESC NULLS LAST, rating DESC) = 1
+"""
+
 FILM_RATING_STATS = f"""
 WITH {RATINGS_CTE}
 SELECT c.film_id, {_strip('f.title')} AS title, count(*) AS n_ratings, avg(c.rating) AS mean_rating,

@@ -65,6 +65,16 @@ def ingest_film_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
     return clean
 
 
+def unify_film_ids(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The latest rating per user and film, with films that the catalogue lists under
+    several ids counted as one. The table of replaced ids is stored."""
+    replaced = store_table(parse.replaced_film_ids(films(spark, table_dir)), new_run_dir(spark, "replaced_film_ids"))
+    ratings = raw_ratings(spark, table_dir).select("user_id", "film_id", "rating", "rated_at")
+    valid = ingest.valid_film_ratings(ratings, films(spark, table_dir))
+    unified = valid.join(replaced, "film_id", "left").withColumn("film_id", F.coalesce("kept_id", "film_id"))
+    return ingest.latest_rating_per_pair(unified)
+
+
 def film_rating_stats(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per rated film: count, mean, sample stddev, min and max rating."""
     per_film = clean_ratings(spark, table_dir).groupBy("film_id").agg(

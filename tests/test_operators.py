@@ -365,3 +365,11 @@ def test_approx_describe_within_rank_error(spark, sf_mid):
             ranks = np.nonzero(vals == q)[0]
             assert len(ranks) > 0
             assert min(abs(ranks - p * (n - 1))) <= 0.001 * n + 1
+
+
+def test_films_listed_twice_keep_the_smallest_id(spark):
+    """Made-up titles: equal but for case and blanks, without a year, and with another accent."""
+    titles = ["Dawn  Run (1995)", " dawn run (1995)\t", "Dawn Run", "dawn run", "Dáwn Run (1995)", None, "DAWN RUN (1995)"]
+    rows = list(enumerate(titles, 3)) + [(0, "Dawn Run (1995)")]
+    found = parse.replaced_film_ids(spark.createDataFrame(rows, "film_id long, title string")).collect()
+    assert sorted(map(tuple, found)) == [(4, 3), (9, 3)]
