@@ -8,10 +8,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orchard.functions.cleaning import strip_blanks
+from orchard.runtime import new_run_dir, store_table
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -220,3 +221,42 @@ def grouped_rates(df: DataFrame, columns: list[str], flag: Column) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), F.sum("_flag").cast("bigint").alias("n_high"))
         .withColumn("share_high", F.col("n_high") / F.col("n"))
     )
+
+
+def distribution_drift(df: DataFrame, columns: list[str], is_new: Column) -> DataFrame:
+    """Per column, how far its distribution moved between the rows where ``is_new`` is false
+    and those where it is true: numbers of values, means, and the largest difference between
+    the two cumulative shares. NULL and NaN are no values; rows without ``is_new`` don't count.
+
+    Equal values are counted first. Running counts are then taken within stored ranges of
+    values, each from the sum of the ranges before it, so no task holds a whole column."""
+    cells = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns]
+    values = df.select(is_new.alias("new"), F.explode(F.array(*cells)).alias("cell")).select("new", "cell.*")
+    counts = (
+        values.where("new IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)")
+        .groupBy("feature", "value")
+        .agg(F.count_if(~F.col("new")).alias("old"), F.count_if("new").alias("new"))
+    )
+    ranges = counts.repartitionByRange("feature", "value").withColumn("part", F.spark_partition_id())
+    ranges = store_table(ranges, new_run_dir(df.sparkSession, "value_counts"))
+
+    sums = ranges.groupBy("feature", "part").agg(F.sum("old").alias("part_old"), F.sum("new").alias("part_new"))
+    earlier = Window.partitionBy("feature").orderBy("part")
+    before = sums.select(
+        "feature", "part", *[(F.sum(f"part_{c}").over(earlier) - F.col(f"part_{c}")).alias(f"{c}_before") for c in ("old", "new")]
+    )
+    totals = ranges.groupBy("feature").agg(
+        *[F.sum(c).alias(f"n_{c}") for c in ("old", "new")],
+        *[F.try_divide(F.sum(F.col("value") * F.col(c)), F.sum(c)).alias(f"mean_{c}") for c in ("old", "new")],
+    )
+    up_to = Window.partitionBy("feature", "part").orderBy("value")
+    running = ranges.select("feature", "part", *[F.sum(c).over(up_to).alias(f"{c}_here") for c in ("old", "new")])
+    share = lambda c: F.try_divide(F.col(f"{c}_before") + F.col(f"{c}_here"), F.col(f"n_{c}"))
+    drift = running.join(before, ["feature", "part"]).join(totals, "feature").groupBy("feature").agg(
+        F.max(F.abs(share("old") - share("new"))).alias("drift")
+    )
+    features = df.sparkSession.createDataFrame([(c,) for c in columns], "feature string")
+    none = F.lit(0).cast("long")
+    return features.join(totals, "feature", "left").join(drift, "feature", "left").select(
+        "feature", F.coalesce("n_old", none).alias("n_old"), F.coalesce("n_new", none).alias("n_new"), "mean_old", "mean_new", "drift"
+    )

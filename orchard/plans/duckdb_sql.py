@@ -377,6 +377,23 @@ WITH {RENTALS_CTE}
 SELECT * FROM clean_rentals
 """
 
+_DRIFTING = ["season", "mnth", "holiday", "weekday", "workingday", "weathersit", "temp", "atemp", "hum", "windspeed", "cnt"]
+
+RENTAL_FEATURE_DRIFT = f"""
+WITH {RENTALS_CTE},
+cells AS ({' UNION ALL '.join(f"SELECT '{c}' AS feature, yr, CAST({c} AS DOUBLE) AS x FROM clean_rentals" for c in _DRIFTING)}),
+shares AS (
+    SELECT feature, yr, x,
+           count(*) FILTER (yr = 0) OVER upto / count(*) FILTER (yr = 0) OVER whole AS old_share,
+           count(*) FILTER (yr = 1) OVER upto / count(*) FILTER (yr = 1) OVER whole AS new_share
+    FROM cells WHERE yr IN (0, 1) AND x IS NOT NULL AND NOT isnan(x)
+    WINDOW upto AS (PARTITION BY feature ORDER BY x), whole AS (PARTITION BY feature)
+)
+SELECT feature, count(*) FILTER (yr = 0) AS n_old, count(*) FILTER (yr = 1) AS n_new,
+       avg(x) FILTER (yr = 0) AS mean_old, avg(x) FILTER (yr = 1) AS mean_new, max(abs(old_share - new_share)) AS drift
+FROM shares GROUP BY feature
+"""
+
 RENTAL_MONTHLY_TOTALS = f"""
 WITH {RENTALS_CTE}
 SELECT station_id, CAST(date_trunc('month', dteday) AS DATE) AS month, count(*) AS n_days,

@@ -71,6 +71,13 @@ def approx_describe_rental_days(spark: SparkSession, table_dir: str) -> DataFram
     return profile.approx_describe_columns(raw_rentals(spark, table_dir), NUMERIC)
 
 
+def rental_feature_drift(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How far each feature and the count moved from the first year to the second."""
+    second_year = F.when(F.col("yr").isin(0, 1), F.col("yr") == 1)
+    columns = [c for c in FEATURES if c != "yr"] + ["cnt"]
+    return profile.distribution_drift(clean_rentals(spark, table_dir), columns, second_year)
+
+
 def rental_correlation_matrix(spark: SparkSession, table_dir: str) -> DataFrame:
     return profile.correlation_matrix(clean_rentals(spark, table_dir), FEATURES + ["cnt"])
 

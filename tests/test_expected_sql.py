@@ -12,6 +12,7 @@ CASES = [
     (films.genre_rating_summary, duckdb_sql.GENRE_RATING_SUMMARY),
     (films.user_rating_activity, duckdb_sql.USER_RATING_ACTIVITY),
     (films.rater_retention_by_cohort, duckdb_sql.RATER_RETENTION),
+    (rentals.rental_feature_drift, duckdb_sql.RENTAL_FEATURE_DRIFT),
     (films.unify_film_ids, duckdb_sql.UNIFIED_FILM_RATINGS),
     (films.ingest_film_ratings, duckdb_sql.LATEST_VALID_RATINGS),
     (films.parse_film_catalog, duckdb_sql.FILM_CATALOG),

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orchard.functions.cleaning import missing_as_null, parse_number, strip_blanks
-from orchard.operators import approx, ingest, metrics, models, parse, ranking, recommend, split, upsert
+from orchard.operators import approx, ingest, metrics, models, parse, profile, ranking, recommend, split, upsert
 from orchard.plans import films, rentals
 from orchard.runtime import new_run_dir, store_table
 from orchard.sources import read_csv_with_header, read_table
@@ -373,3 +373,10 @@ def test_films_listed_twice_keep_the_smallest_id(spark):
     rows = list(enumerate(titles, 3)) + [(0, "Dawn Run (1995)")]
     found = parse.replaced_film_ids(spark.createDataFrame(rows, "film_id long, title string")).collect()
     assert sorted(map(tuple, found)) == [(4, 3), (9, 3)]
+
+
+def test_drift_of_shifted_and_missing_values(spark):
+    rows = [(False, 1.0, 1.0), (False, 2.0, None), (True, 2.0, math.nan), (True, 3.0, None), (None, 9.0, 9.0)]
+    table = spark.createDataFrame(rows, "later boolean, a double, b double")
+    found = {r[0]: tuple(r)[1:] for r in profile.distribution_drift(table, ["a", "b"], F.col("later")).collect()}
+    assert found == {"a": (2, 2, 1.5, 2.5, 0.5), "b": (1, 0, 1.0, None, None)}
