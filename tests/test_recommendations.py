@@ -1,6 +1,7 @@
 """Laws of the recommendation jobs and of reports on fitted models."""
 
 import os
+import time
 
 from itertools import combinations
 
@@ -229,3 +230,19 @@ def test_forecast_reads_no_later_counts(spark, sf_mid):
     )
     assert first == second and first[0].station_id == -1 and first[0].forecast > 0
     assert rentals.forecast_rentals(train.limit(0), test).where("forecast IS NOT NULL").isEmpty()
+
+
+def test_grid_search_leaves_no_shuffle_files_of_its_fits(spark, sf_small):
+    jvm = spark.sparkContext._jvm
+
+    def n_files():
+        return jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
+
+    jvm.System.gc()
+    time.sleep(2)
+    before = n_files()
+    films.tune_film_recommender(spark, sf_small)
+    deadline = time.time() + 20
+    while n_files() > before + 1000 and time.time() < deadline:
+        time.sleep(0.5)
+    assert n_files() <= before + 1000
