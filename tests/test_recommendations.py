@@ -246,3 +246,8 @@ def test_grid_search_leaves_no_shuffle_files_of_its_fits(spark, sf_small):
     while n_files() > before + 1000 and time.time() < deadline:
         time.sleep(0.5)
     assert n_files() <= before + 1000
+
+
+def test_factor_blocks_stay_few(spark):
+    estimator = recommend.with_blocks(recommend.als("user", "item", "rating"), spark.range(40_000_000))
+    assert estimator.getNumUserBlocks() == estimator.getNumItemBlocks() == recommend.MIN_BLOCKS
