@@ -251,3 +251,15 @@ def test_grid_search_leaves_no_shuffle_files_of_its_fits(spark, sf_small):
 def test_factor_blocks_stay_few(spark):
     estimator = recommend.with_blocks(recommend.als("user", "item", "rating"), spark.range(40_000_000))
     assert estimator.getNumUserBlocks() == estimator.getNumItemBlocks() == recommend.MIN_BLOCKS
+
+
+@pytest.mark.parametrize("n_factors", [1, 64, 130, 1000])
+def test_fast_products_find_the_exact_best(n_factors):
+    random = np.random.default_rng(1)
+    vectors, factors = random.normal(size=(70, 4)), random.integers(-2, 3, (n_factors, 4)).astype(float)
+    vectors[3], vectors[5] = 0, [1, 0, 0, 0]
+    found = [x for tile in recommend._best_places(vectors, factors, 3) for x in zip(*tile)]
+    for i, vector in enumerate(vectors):
+        scores = recommend._scores(vector, factors)
+        best = np.lexsort((np.arange(n_factors), -scores))[:3]
+        assert [(place, score) for v, place, score in found if v == i] == [(k, scores[k]) for k in best]
