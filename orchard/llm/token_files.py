@@ -12,14 +12,13 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from orchard.runtime import new_run_dir
 from orchard.sources import read_table
@@ -39,6 +38,9 @@ LAYOUT = {
 #: space, or from a letter or digit into these marks, so a text can be cut there.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECES = re.compile(f"[{_SPACE}]*+[^\\W_]++(?=[{_SPACE}.,:;!?])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
+#: Stands between pieces that are encoded together. Pieces have no white space after other
+#: characters, so none holds it, nor do two that meet it.
+_BETWEEN = "|\n|"
 #: Bytes, roughly, of the pieces that a task remembers before it forgets those not met since.
 _REMEMBERED = 1 << 25
 #: Tokens after which a task hands on what it has.
@@ -51,6 +53,11 @@ class PieceEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        # A token of its own, at which the tokenizer cuts before it does anything else.
+        self.tokenizer.add_tokens([AddedToken(_BETWEEN, normalized=False)])
+        self.between = self.tokenizer.token_to_id(_BETWEEN)
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
         self.size = 0
@@ -65,11 +72,13 @@ class PieceEncoder:
                 unknown.append(piece)
             else:
                 self.known[piece] = ids
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)]
-        ids, start = np.fromiter(chain.from_iterable(encoded), "<u4").tobytes(), 0
-        for piece, own in zip(unknown, encoded):
-            self.known[piece] = ids[start : start + 4 * len(own)]
-            start += 4 * len(own)
+        # One call for all of them: a call's own cost exceeds that of a word.
+        encoded = self.tokenizer.encode_batch_fast([_BETWEEN.join(unknown)], add_special_tokens=False)[0].ids
+        ids = np.array(encoded, "<u4")
+        packed, start = ids.tobytes(), 0
+        for piece, end in zip(unknown, [*(4 * np.flatnonzero(ids == self.between)).tolist(), len(packed)]):
+            self.known[piece] = packed[start:end]
+            start = end + 4
         self.size += sum(map(len, pieces)) + 100 * len(pieces)
 
     def encode(self, text: str) -> bytes:

@@ -40,6 +40,22 @@ def test_pieces_give_the_ids_of_whole_texts(definition, plain, monkeypatch):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain(text)
 
 
+def test_new_words_of_a_text_are_encoded_in_one_call(definition, plain):
+    encoder, given = token_files.PieceEncoder(definition), []
+    tokenizer = encoder.tokenizer
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Watched()
+    # Made up: marks like those that stand between the words of a call.
+    text = "one two|\n|three |\n| ||\n\n|\n|\n four\n|\n"
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain(text)
+    assert len(given) == 1
+
+
 @pytest.mark.parametrize("batch", [1 << 22, 100])
 def test_files_hold_all_ids_in_order(spark, odd_documents, definition, plain, tmp_path, monkeypatch, batch):
     monkeypatch.setattr(token_files, "_TOKENS_PER_BATCH", batch)
