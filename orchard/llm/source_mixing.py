@@ -12,8 +12,9 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VarianceThresholdSelector
+from pyspark.ml.feature import HashingTF, VectorSlicer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ from orchard.sources import read_table
 WORD_FEATURES = 1 << 16
 #: About so many labelled documents of each domain are drawn to fit the classifier.
 MAX_LABELLED = 5_000
+#: Penalty on the absolute weights of the classifier.
+PENALTY = 1e-3
 MAX_ITERATIONS = 40
 #: The descent ends once no domain's expected tokens are further from their target, or
 #: changed by more, than this share of all.
@@ -71,16 +74,17 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, id_col: str, text_col: str
     texts = store_table(texts, new_run_dir(docs.sparkSession, "labelled_texts"))
     counted = HashingTF(numFeatures=WORD_FEATURES, binary=True, inputCol="words", outputCol="features")
     rows = counted.transform(texts.withColumn("words", words_of(F.col("text")))).select("features", "label", "weight")
+    # A slot changes the mean loss by no more than the share of texts that fill it. Where the
+    # penalty outweighs that share, the slot's weights are zero in the best fit. Leaving such
+    # slots out keeps the state of the fit small, which is held by Spark's driver.
+    shares = rows.select(Summarizer.mean(F.col("features"), F.col("weight"))).first()[0]
+    slots = [] if shares is None else np.flatnonzero(shares.toArray() > PENALTY).tolist()
+    telling = VectorSlicer(inputCol="features", outputCol="telling", indices=slots or [0])
     classifier = LogisticRegression(
-        family="multinomial", maxIter=30, regParam=1e-3, elasticNetParam=1.0, standardization=False, weightCol="weight"
+        featuresCol="telling", family="multinomial", maxIter=30, regParam=PENALTY, elasticNetParam=1.0,
+        standardization=False, weightCol="weight",
     )
-    # Slots that no drawn text fills tell nothing, and each would take part in every step of
-    # the fit, whose state is held by Spark's driver.
-    filled = VarianceThresholdSelector(featuresCol="features", outputCol="filled").fit(rows)
-    if not filled.selectedFeatures:
-        return domains, PipelineModel([counted, classifier.fit(rows)])
-    classifier.setFeaturesCol("filled")
-    return domains, PipelineModel([counted, filled, classifier.fit(filled.transform(rows))])
+    return domains, PipelineModel([counted, telling, classifier.fit(telling.transform(rows))])
 
 
 def _fitted_rate(table: DataFrame, targets: np.ndarray, max_rate: float | None) -> Column:

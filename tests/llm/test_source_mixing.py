@@ -49,6 +49,17 @@ def test_a_rare_domain_is_learned_from_any_number_of_labels(tables, monkeypatch)
     assert domains == ["clean", "toxic"] and classifier is not None
 
 
+def test_words_too_rare_to_tell_take_no_part_in_the_fit(spark):
+    """Made-up documents, each with a word of its own beside those of its domain."""
+    domains = ["clean", "poor"] * 600
+    rows = [(i, f"{WORDS[d]} own{i}", d) for i, d in enumerate(domains)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    _, classifier = source_mixing.fit_domains(docs, docs.select("doc_id", "domain"), "doc_id", "text")
+    assert classifier.stages[-1].numFeatures < 50
+    counted = classifier.transform(docs.select("domain", source_mixing.words_of(F.col("text")).alias("words")))
+    assert sorted(map(tuple, counted.select("domain", "prediction").distinct().collect())) == [("clean", 0.0), ("poor", 1.0)]
+
+
 def test_capped_rates_keep_clean_and_drop_toxic_documents(tables):
     docs, labelled = tables
     rates = mix_to_targets(docs, labelled, {"clean": 0.98, "poor": 0.01, "toxic": 0.01}, max_rate=1.0)
