@@ -8,13 +8,13 @@ fetch some documents, or only counts and positions, without the other pages."""
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,21 +34,49 @@ LAYOUT = {
     "parquet.enable.dictionary#ids.list.element": "true",
     "parquet.dictionary.page.size": str(2 << 20),
 }
-#: White space as tokenizers define it. No token goes on from other characters into white
-#: space, or from a letter or digit into these marks, so a text can be cut there.
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECES = re.compile(f"[{_SPACE}]*+[^\\W_]++(?=[{_SPACE}.,:;!?])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
-#: Stands between pieces that are encoded together. Pieces have no white space after other
-#: characters, so none holds it, nor do two that meet it.
+#: What single bytes stand for: white space, marks, or letters and digits.
+_SPACE, _MARK, _WORD = 1, 2, 3
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[list(b"\t\n\v\f\r ")] = _SPACE
+_KINDS[list(b".,:;!?")] = _MARK
+_KINDS[[c for c in range(128) if chr(c).isalnum()]] = _WORD
+#: First two of the three bytes of white space beyond ASCII, and of some punctuation.
+_WIDE_SPACES = np.array([0xE19A, 0xE280, 0xE281, 0xE380], np.uint16)
+#: Stands between pieces that are encoded together. Pieces have no line break after other
+#: ASCII characters, so none holds it, nor do two that meet it.
 _BETWEEN = "|\n|"
-#: Bytes, roughly, of the pieces that a task remembers before it forgets those not met since.
+#: Bytes of the pieces and ids that a task remembers before it forgets those not met last.
 _REMEMBERED = 1 << 25
-#: Tokens after which a task hands on what it has.
-_TOKENS_PER_BATCH = 1 << 20
+#: Pieces, at most, that the tokenizer gets in one call, since it takes far more memory than they do.
+_PIECES_PER_CALL = 1 << 14
+#: Tokens, at most, that a task encodes at once and hands on, unless one text has more.
+_TOKENS_PER_BATCH = 1 << 22
+
+
+def cut_texts(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """Cut texts into pieces that a tokenizer encodes alike alone and in the text. Returns
+    the pieces of all texts and the number of pieces before each text and after the last.
+
+    No token goes on from other characters into white space, or from a letter or digit
+    into a mark, so a text can be cut there."""
+    _, offsets, data = texts.buffers()
+    starts = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    chars = np.frombuffer(data or b"", np.uint8)[starts[0] : starts[-1]]
+    kinds = _KINDS[chars]
+    last, this = kinds[:-1], kinds[1:]
+    cuts = np.flatnonzero((this == _SPACE) & (last != _SPACE) | (this == _MARK) & (last == _WORD)) + 1
+    # What comes before may be white space too, of two bytes (the first is C2) or three.
+    two, three = chars[cuts - 2], chars[cuts - 3]
+    cuts = cuts[(two != 0xC2) & ~np.isin(three.astype(np.uint16) << 8 | two, _WIDE_SPACES)]
+    is_start = np.zeros(len(chars) + 1, bool)
+    is_start[cuts] = is_start[starts - starts[0]] = True
+    bounds = np.flatnonzero(is_start)
+    pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds + starts[0]), data)
+    return pieces, np.searchsorted(bounds, starts - starts[0])
 
 
 class PieceEncoder:
-    """A tokenizer that encodes texts in pieces and remembers the ids of those it met."""
+    """A tokenizer that encodes each distinct piece of texts once and remembers its ids."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -58,37 +86,42 @@ class PieceEncoder:
         # A token of its own, at which the tokenizer cuts before it does anything else.
         self.tokenizer.add_tokens([AddedToken(_BETWEEN, normalized=False)])
         self.between = self.tokenizer.token_to_id(_BETWEEN)
-        self.known: dict[str, bytes] = {}
-        self.before: dict[str, bytes] = {}
-        self.size = 0
-
-    def _learn(self, pieces: set[str]) -> None:
-        if self.size > _REMEMBERED:
-            self.known, self.before, self.size = {}, self.known, 0
-        unknown = []
-        for piece in pieces:
-            ids = self.before.get(piece)
-            if ids is None:
-                unknown.append(piece)
-            else:
-                self.known[piece] = ids
-        # One call for all of them: a call's own cost exceeds that of a word.
-        encoded = self.tokenizer.encode_batch_fast([_BETWEEN.join(unknown)], add_special_tokens=False)[0].ids
-        ids = np.array(encoded, "<u4")
-        packed, start = ids.tobytes(), 0
-        for piece, end in zip(unknown, [*(4 * np.flatnonzero(ids == self.between)).tolist(), len(packed)]):
-            self.known[piece] = packed[start:end]
-            start = end + 4
-        self.size += sum(map(len, pieces)) + 100 * len(pieces)
+        self.known = pa.array([], pa.large_string())
+        self.known_ids = pa.array([], pa.large_binary())
+
+    def _encode_pieces(self, pieces: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """The packed ids of each piece, from one call: a call's own cost exceeds that of a word."""
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(pieces)], pieces), pa.scalar(_BETWEEN, pieces.type))
+        ids = np.array(self.tokenizer.encode_batch_fast(joined.to_pylist(), add_special_tokens=False)[0].ids, "<u4")
+        between = np.flatnonzero(ids == self.between)
+        ids = np.delete(ids, between)
+        bounds = 4 * np.concatenate([[0], between - np.arange(len(between)), [len(ids)]])
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(pieces), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
+
+    def encode_texts(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the number of ids before each text and after
+        the last. Special tokens are ordinary text."""
+        pieces, firsts = cut_texts(texts)
+        pieces = pieces.dictionary_encode()
+        met = pc.index_in(self.known, pieces.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(pieces.dictionary), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            places[new] = len(self.known) + np.arange(len(new))
+            unknown = pieces.dictionary.take(pa.array(new))
+            parts = (unknown.slice(k, _PIECES_PER_CALL) for k in range(0, len(new), _PIECES_PER_CALL))
+            self.known_ids = pa.concat_arrays([self.known_ids, *map(self._encode_pieces, parts)])
+            self.known = pa.concat_arrays([self.known, unknown])
+        ids = self.known_ids.take(pa.array(places))
+        if self.known.nbytes + self.known_ids.nbytes > _REMEMBERED:
+            self.known, self.known_ids = pieces.dictionary, ids
+        _, bounds, packed = ids.take(pieces.indices).buffers()
+        return np.frombuffer(packed or b"", "<u4"), np.frombuffer(bounds, np.int64)[firsts] // 4
 
     def encode(self, text: str) -> bytes:
-        """The ids of a text as 32-bit integers; special tokens are ordinary text."""
-        pieces = _PIECES(text)
-        distinct = set(pieces)
-        new = distinct.difference(self.known)
-        if new:
-            self._learn(new if self.size <= _REMEMBERED else distinct)
-        return b"".join(map(self.known.__getitem__, pieces))
+        """The ids of one text as 32-bit integers."""
+        return self.encode_texts(pa.array([text], pa.large_string()))[0].tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -133,25 +166,25 @@ def write_tokens(
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before = TaskContext.get().partitionId(), 0
-        encoder, end = _encoder(shipped.value), np.array([end_id], "<u4").tobytes()
+        part, before, encoder = TaskContext.get().partitionId(), 0, _encoder(shipped.value)
         for batch in batches:
-            texts, start, ids, size = batch.column("text"), 0, [], 0
-            for k, text in enumerate(texts, 1):
-                ids.append(encoder.encode(text.as_py()) + end)
-                size += len(ids[-1]) // 4
-                if size > _TOKENS_PER_BATCH or k == len(texts):
-                    ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
-                    tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-                    made = {
-                        "part": pa.array(np.full(len(ids), part, np.int32)),
-                        "start_in_part": pa.array(before + ends[:-1]),
-                        "n_tokens": pa.array(np.diff(ends)),
-                        "ids": tokens,
-                    }
-                    kept = batch.slice(start, len(ids)).drop_columns(["text"])
-                    yield pa.RecordBatch.from_arrays([*kept.columns, *made.values()], [*kept.schema.names, *made])
-                    start, ids, size, before = k, [], 0, before + int(ends[-1])
+            texts, start = batch.column("text").cast(pa.large_string()), 0
+            # A text has at most as many tokens as bytes.
+            sizes = np.cumsum(pc.binary_length(texts).to_numpy())
+            while start < len(texts):
+                done = sizes[start - 1] if start else 0
+                end = max(start + 1, int(np.searchsorted(sizes, done + _TOKENS_PER_BATCH, "right")))
+                ids, ends = encoder.encode_texts(texts.slice(start, end - start))
+                ids, ends = np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))
+                made = {
+                    "part": pa.array(np.full(end - start, part, np.int32)),
+                    "start_in_part": pa.array(before + ends[:-1]),
+                    "n_tokens": pa.array(np.diff(ends)),
+                    "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.view("<i4"))),
+                }
+                kept = batch.slice(start, end - start).drop_columns(["text"])
+                yield pa.RecordBatch.from_arrays([*kept.columns, *made.values()], [*kept.schema.names, *made])
+                start, before = end, before + int(ends[-1])
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in ordered.schema if f.name != "text"]
     ddl = ", ".join([*fields, "part int, start_in_part long, n_tokens long, ids array<int>"])

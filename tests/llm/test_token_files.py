@@ -1,8 +1,11 @@
 import os
 import zlib
 from glob import glob
+from itertools import pairwise
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -56,6 +59,25 @@ def test_new_words_of_a_text_are_encoded_in_one_call(definition, plain):
     assert len(given) == 1
 
 
+def test_each_word_of_many_texts_is_encoded_once(definition, plain):
+    encoder = token_files.PieceEncoder(definition)
+    encoder.tokenizer = Mock(wraps=encoder.tokenizer)
+    texts = pa.array(["left out", *ODD_TEXTS, "", *ODD_TEXTS, "a b"], pa.large_string())[1:]
+    for _ in range(2):
+        ids, bounds = encoder.encode_texts(texts)
+        assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == [plain(text) for text in texts.to_pylist()]
+    (call,) = encoder.tokenizer.encode_batch_fast.call_args_list
+    words = call.args[0][0].split(token_files._BETWEEN)
+    assert " b" in words and len(words) == len(set(words))
+
+
+@pytest.mark.parametrize("pieces", [1, 3])
+def test_pieces_may_take_several_calls(definition, plain, monkeypatch, pieces):
+    monkeypatch.setattr(token_files, "_PIECES_PER_CALL", pieces)
+    text = " ".join(ODD_TEXTS)
+    assert np.frombuffer(token_files.PieceEncoder(definition).encode(text), "<u4").tolist() == plain(text)
+
+
 @pytest.mark.parametrize("batch", [1 << 22, 100])
 def test_files_hold_all_ids_in_order(spark, odd_documents, definition, plain, tmp_path, monkeypatch, batch):
     monkeypatch.setattr(token_files, "_TOKENS_PER_BATCH", batch)
